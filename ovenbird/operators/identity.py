@@ -14,7 +14,7 @@ taken from the same materialised rows even if an executor is lost.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ovenbird.session import ensure_checkpoint_dir
@@ -22,18 +22,21 @@ from ovenbird.session import ensure_checkpoint_dir
 _PARTITION_BITS = 33     # monotonically_increasing_id keeps the partition index above bit 33
 
 
-def with_identity(df: DataFrame, order_by: list[str], start: int | Column = 0,
+def with_identity(df: DataFrame, order_by: list[str] | None, start: int = 0,
                   id_column: str = "id", partitions: int | None = None) -> DataFrame:
     """Add ``id_column`` = start + k for the k-th row (1-based) in ``order_by`` order.
 
-    Rows that tie on ``order_by`` get consecutive ids in either order.  ``start``
-    may be a literal or a one-row scalar column expression computed from data
-    (for example the current maximum id); it is evaluated once.
+    Rows that tie on ``order_by`` get consecutive ids in either order.  With
+    ``order_by=None`` the ids are dense in the rows' current partition order and
+    no shuffle is needed.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    ordered = (df.repartitionByRange(partitions, *order_by) if partitions
-               else df.repartitionByRange(*order_by)).sortWithinPartitions(*order_by)
+    if order_by:
+        ordered = (df.repartitionByRange(partitions, *order_by) if partitions
+                   else df.repartitionByRange(*order_by)).sortWithinPartitions(*order_by)
+    else:
+        ordered = df
     tagged = (ordered
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_mono", F.monotonically_increasing_id())
@@ -43,9 +46,8 @@ def with_identity(df: DataFrame, order_by: list[str], start: int | Column = 0,
     offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(running), F.lit(0))
                            .alias("_offset"))
     position = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), _PARTITION_BITS)
-    start_col = start if isinstance(start, Column) else F.lit(int(start))
     return (tagged.join(F.broadcast(offsets), "_part")
-            .withColumn(id_column, (start_col.cast("long") + F.col("_offset") + position
+            .withColumn(id_column, (F.lit(int(start)).cast("long") + F.col("_offset") + position
                                     + F.lit(1)).cast("long"))
             .drop("_part", "_mono", "_offset"))
 

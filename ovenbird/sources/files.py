@@ -85,7 +85,17 @@ def scan_landed(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return records, bad_time
 
 
-def write_staged(readings: DataFrame, root: str, ds: str) -> str:
+STAGED_CSV_OPTIONS = {
+    "header": "true",
+    "timestampNTZFormat": READING_TIME_FORMAT,
+    # Text is written unchanged: the writer would otherwise trim spaces.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def write_staged(readings: DataFrame, root: str, ds: str,
+                 options: dict[str, str] | None = None) -> str:
     """Stage one run date's readings as CSV with a header, replacing that date's folder.
 
     A date with no rows still gets a header-only file.  Returns the folder written.
@@ -93,24 +103,11 @@ def write_staged(readings: DataFrame, root: str, ds: str) -> str:
     folder = date_folder(root, ds)
     (readings.select(*STAGED_COLUMNS)
      .write.mode("overwrite")
-     .option("header", True)
-     .option("timestampNTZFormat", READING_TIME_FORMAT)
+     .options(**(options or STAGED_CSV_OPTIONS))
      .csv(folder))
     return folder
 
 
-def write_staged_dates(readings: DataFrame, root: str) -> None:
-    """Stage many run dates at once (``readings`` carries ``ds``), replacing only those dates."""
-    (readings.select(*STAGED_COLUMNS, "ds")
-     .repartitionByRange("ds", "sensor_id", "timestamp")
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .option("header", True)
-     .option("timestampNTZFormat", READING_TIME_FORMAT)
-     .partitionBy("ds")
-     .csv(root))
-
-
 def read_staged(spark: SparkSession, root: str) -> DataFrame:
     """Staged CSV rows with the staged schema plus ``ds`` from the date folder."""
     schema = T.StructType(STAGED_READING.fields + [T.StructField("ds", T.DateType())])
