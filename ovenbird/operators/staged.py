@@ -25,8 +25,8 @@ def read_staged_text(spark: SparkSession, root: str) -> DataFrame:
     Each file is read whole and split into numbered lines, so line numbers are
     exact; staged part files are bounded in size by the writer.
     """
-    files = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-             .text(root)
+    files = (spark.read.option("recursiveFileLookup", True)
+             .text(root, wholetext=True)
              .select(F.col("_metadata.file_path").alias("path"), F.col("value")))
     ds = F.try_to_date(F.regexp_extract("path", r"/ds=(\d{4}-\d{2}-\d{2})/", 1), "yyyy-MM-dd")
     body = F.regexp_replace("value", r"\n\z", "")
