@@ -2,9 +2,11 @@
 
 Reading times are factory wall-clock times without a zone, written as
 ``yyyy-MM-dd HH:mm:ss``.  Parsing is strict: ``T`` or ``/`` separators, fractions
-of a second, missing zero padding and impossible dates all give NULL.  The value
-is assembled from its fields with ``try_make_timestamp_ntz`` so that neither the
-session time zone nor ANSI mode can shift or fail it.
+of a second, missing zero padding, spaces and impossible dates all give NULL.
+The text's shape is checked first (19 characters, separators at their fixed
+places, digits everywhere else); only then is it cast to TIMESTAMP_NTZ with
+``try_cast``, which rejects impossible dates and times, never applies a time
+zone and never fails the query.
 """
 
 from __future__ import annotations
@@ -13,7 +15,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 READING_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-_READING_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
 # Landed files are named sensor_data_<yyyyMMdd>_<token>.json; the digits are the run date.
 _RUN_DATE_IN_FILE_NAME = r"sensor_data_(\d{8})"
 
@@ -22,17 +23,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _field(text: Column, pos: int, length: int) -> Column:
-    return F.substring(text, pos, length).try_cast("int")
+_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+
+
+def has_reading_time_shape(text: Column) -> Column:
+    """True when text is exactly dddd-dd-dd dd:dd:dd with ASCII digits d."""
+    return (F.length(text) == 19) & text.rlike(_SHAPE)
 
 
 def parse_reading_time(text: Column | str) -> Column:
     """Strictly parse ``yyyy-MM-dd HH:mm:ss`` text to TIMESTAMP_NTZ, else NULL."""
     text = _col(text)
-    built = F.try_make_timestamp_ntz(
-        _field(text, 1, 4), _field(text, 6, 2), _field(text, 9, 2),
-        _field(text, 12, 2), _field(text, 15, 2), _field(text, 18, 2))
-    return F.when(text.rlike(_READING_TIME_SHAPE), built)
+    return F.when(has_reading_time_shape(text), text.try_cast("timestamp_ntz"))
 
 
 def format_reading_time(ts: Column | str) -> Column:

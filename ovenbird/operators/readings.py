@@ -43,13 +43,18 @@ def filter_anomalies(df: DataFrame, limit: float = NORMAL_LIMIT_C,
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per (file_name, record_no).
+    """One row per (file_name, record_no); ``df`` must carry both key columns.
 
-    Copies of a record are equal in every column, so whichever copy survives is
-    the same.  The shuffle is hash-partitioned on the record key, which is close
-    to unique, so no single key can overload a task.
+    Copies of a record are equal in every column, so de-duplicating whole rows
+    keeps exactly one row per record.  That is a hash aggregate on the row, with
+    a map-side partial phase, instead of the sort-based ``first()`` aggregates
+    that ``dropDuplicates`` on the key needs for text columns; the groups are at
+    most a few copies each, so no group can overload a task.
     """
-    return df.dropDuplicates(RECORD_KEY)
+    missing = [c for c in RECORD_KEY if c not in df.columns]
+    if missing:
+        raise ValueError(f"record key columns missing: {missing}")
+    return df.distinct()
 
 
 def with_reading_time(df: DataFrame, name: str = "reading_time") -> DataFrame:

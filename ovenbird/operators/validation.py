@@ -97,7 +97,7 @@ def validate_replies(replies: DataFrame) -> DataFrame:
     One row per distinct (batch_id, reply_no) (a repeated delivery counts once);
     values are taken as given, never trimmed or range-checked.
     """
-    distinct = replies.dropDuplicates(["batch_id", "reply_no"])
+    distinct = replies.distinct()   # repeated deliveries are exact copies
     checked = distinct.select(
         "batch_id", "reply_no", "user_id", "credit_score", "grade",
         _errors([("user_id", F.col("user_id").isNotNull()),

@@ -97,7 +97,7 @@ def latest_valid_replies(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
     Valid: user_id, credit_score and grade present and the score fits INT;
     values are otherwise taken as given.  Order: (received_at, batch_id, reply_no).
     """
-    distinct = replies.dropDuplicates(["batch_id", "reply_no"])
+    distinct = replies.distinct()   # repeated deliveries are exact copies
     ok = (F.col(KEY).isNotNull() & F.col("grade").isNotNull()
           & F.col("credit_score").between(_INT_MIN, _INT_MAX))
     ok = F.coalesce(ok, F.lit(False))

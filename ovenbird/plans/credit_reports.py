@@ -111,7 +111,7 @@ def valid_replies(replies: DataFrame) -> DataFrame:
     """Distinct (batch_id, reply_no) replies with user_id, credit_score and grade present."""
     return (replies.where(F.col("user_id").isNotNull() & F.col("credit_score").isNotNull()
                           & F.col("grade").isNotNull())
-            .dropDuplicates(["batch_id", "reply_no"]))
+            .distinct())   # repeated deliveries are exact copies
 
 
 def latest_reply_per_user(replies: DataFrame) -> DataFrame:

@@ -140,22 +140,28 @@ def _count_if(condition):
 
 
 def etl_run_summary(raw: DataFrame, limit: float = NORMAL_LIMIT_C) -> DataFrame:
-    """Per run date: files, late files and what became of the records as delivered."""
+    """Per run date: files, late files and what became of the records as delivered.
+
+    Counted per (ds, file) first and then per ds, so distinct files come from a
+    grouping rather than two distinct-count expansions of every row.
+    """
     t = F.col("temperature")
     normal = ~is_missing(t) & (t < F.lit(float(limit)))
     reading_time = parse_reading_time("timestamp")
     unloadable = normal & (reading_time.isNull()
                            | F.coalesce(F.length("sensor_id") > SENSOR_ID_MAX_CHARS, F.lit(False)))
-    late_file = F.when(F.datediff(utc_date("arrived_at"), F.col("ds")) > 1, F.col("file_name"))
-    return raw.groupBy("ds").agg(
-        F.count_distinct("file_name").alias("files"),
-        F.count_distinct(late_file).alias("late_files"),
+    per_file = raw.groupBy("ds", "file_name").agg(
+        F.max(F.datediff(utc_date("arrived_at"), F.col("ds")) > 1).alias("late"),
         F.count(F.lit(1)).alias("rows_read"),
         _count_if(normal).alias("rows_normal"),
         _count_if(is_anomaly(t, limit)).alias("rows_anomaly"),
         _count_if(is_missing(t)).alias("rows_missing"),
-        _count_if(unloadable).alias("rows_unloadable"),
-    )
+        _count_if(unloadable).alias("rows_unloadable"))
+    return per_file.groupBy("ds").agg(
+        F.count(F.lit(1)).alias("files"),
+        _count_if(F.col("late")).alias("late_files"),
+        *[F.sum(c).cast("long").alias(c) for c in
+          ("rows_read", "rows_normal", "rows_anomaly", "rows_missing", "rows_unloadable")])
 
 
 # -- per-sensor aggregates --------------------------------------------------------
