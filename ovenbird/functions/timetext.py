@@ -38,8 +38,19 @@ def parse_reading_time(text: Column | str) -> Column:
 
 
 def format_reading_time(ts: Column | str) -> Column:
-    """Format a wall-clock time back to ``yyyy-MM-dd HH:mm:ss`` text."""
-    return F.date_format(_col(ts), READING_TIME_FORMAT)
+    """Format a wall-clock time back to ``yyyy-MM-dd HH:mm:ss`` text.
+
+    ``date_format`` would pass a TIMESTAMP_NTZ through the session time zone and
+    move times inside a daylight-saving gap; the string cast never applies a zone.
+    """
+    return F.substring(_col(ts).cast("timestamp_ntz").cast("string"), 1, 19)
+
+
+def hour_start(ts: Column | str) -> Column:
+    """A wall-clock time truncated to its clock hour, as TIMESTAMP_NTZ, zone-free."""
+    ts = _col(ts)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                F.lit(0), F.lit(0))
 
 
 def run_date_digits(file_name: Column | str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenbird.functions.temperature import NORMAL_LIMIT_C, fahrenheit, is_anomaly, is_missing
-from ovenbird.functions.timetext import (format_reading_time, parse_reading_time,
+from ovenbird.functions.timetext import (format_reading_time, hour_start, parse_reading_time,
                                          run_date_digits, run_date_from_file_name, utc_date)
 from ovenbird.operators.readings import (distinct_records, filter_anomalies, filter_normal,
                                          loadable, to_warehouse_rows, with_quarantine_reason,
@@ -185,7 +185,7 @@ def sensor_daily_stats(raw: DataFrame, limit: float = NORMAL_LIMIT_C) -> DataFra
 def sensor_hourly_stats(raw: DataFrame, limit: float = NORMAL_LIMIT_C) -> DataFrame:
     """Per sensor and clock hour of reading time: count, max and mean Celsius."""
     recs = _normal_timed_records(raw, limit)
-    hour = F.date_trunc("hour", "reading_time").cast("timestamp_ntz")
+    hour = hour_start("reading_time")
     return (recs.groupBy("sensor_id", hour.alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("readings"),
                  F.max("temperature").alias("max_c"),
