@@ -20,8 +20,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenbird.functions.temperature import fahrenheit, to_float
-from ovenbird.functions.timetext import READING_TIME_FORMAT
+from ovenbird.functions.temperature import fahrenheit, is_normal, to_float
+from ovenbird.functions.timetext import READING_TIME_FORMAT, parse_reading_time
 from ovenbird.operators.identity import next_id_after, with_identity
 from ovenbird.operators.readings import (filter_normal, unloadable_normal, with_reading_time)
 from ovenbird.operators.staged import audit_staged_files, parse_staged_lines
@@ -55,21 +55,27 @@ def staged_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return staged, bad_time
 
 
-def stage_dates(staged: DataFrame, root: str, dates: list[str]) -> None:
-    """Write staged CSV per run date, replacing only ``dates``; empty dates get a header-only file.
+def dates_without_staged_rows(raw: DataFrame) -> list[str]:
+    """Run dates of ``raw`` that keep no staged row (one aggregate, one row per date)."""
+    keeps = is_normal("temperature") & F.coalesce(
+        parse_reading_time("timestamp").isNotNull(), F.lit(False))
+    per_date = raw.groupBy("ds").agg(F.max(keeps).alias("keeps"))
+    return sorted(r.ds.isoformat() for r in per_date.where(~F.col("keeps")).collect())
 
-    Dates are written through one dynamic-overwrite job; dates with no rows are
-    written as empty frames, which Spark still gives a header.
+
+def stage_dates(staged: DataFrame, root: str, empty_dates: list[str]) -> None:
+    """Write staged CSV per run date in one job, replacing only the dates written.
+
+    Each of ``empty_dates`` (dates that keep no row) gets a header-only file that
+    replaces whatever that date held before.
     """
     spark = staged.sparkSession
     (staged.select(*STAGED_COLUMNS, "ds")
-     .repartitionByRange("ds", "sensor_id", "timestamp")
      .write.mode("overwrite").options(**_CSV_TEXT_OPTIONS)
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("ds").csv(root))
-    present = {r.ds.isoformat() for r in staged.select("ds").distinct().collect()}
     empty = spark.createDataFrame([], STAGED_READING)
-    for ds in sorted(set(dates) - present):
+    for ds in empty_dates:
         empty.write.mode("overwrite").options(**_CSV_TEXT_OPTIONS).csv(date_folder(root, ds))
 
 
@@ -79,14 +85,16 @@ def read_staged_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def warehouse_batch(staged: DataFrame, start_id: int, loaded_at: datetime,
-                    order_by: list[str] | None = None) -> DataFrame:
-    """Staged rows as warehouse rows with ids start_id + 1, ... and created_at = loaded_at."""
+                    group_order: list[str] | None = None) -> DataFrame:
+    """Staged rows as warehouse rows with ids start_id + 1, ... and created_at = loaded_at.
+
+    With ``group_order`` (for example ``["ds"]``) ids rise with those columns.
+    """
     shaped = staged.select("sensor_id", "timestamp",
                            to_float("temperature").alias("temperature_c"),
                            to_float("temperature_f").alias("temperature_f"),
-                           *([c for c in (order_by or []) if c not in
-                              ("sensor_id", "timestamp", "temperature_c", "temperature_f")]))
-    with_ids = with_identity(shaped, order_by, start=start_id)
+                           *(group_order or []))
+    with_ids = with_identity(shaped, group_order=group_order, start=start_id)
     return conform(with_ids, SENSOR_READINGS,
                    defaults={"created_at": F.lit(loaded_at).cast("timestamp")},
                    max_chars={"sensor_id": SENSOR_ID_MAX_CHARS})
@@ -125,16 +133,14 @@ def run_sensor_etl_backfill(spark: SparkSession, raw: DataFrame, warehouse: str,
     or none.  Returns the appended rows.
     """
     ensure_table(spark, warehouse, SENSOR_READINGS)
-    dates = [r.ds.isoformat() for r in raw.select("ds").distinct().collect()]
     staged, _ = staged_rows(raw)
-    stage_dates(staged, staged_root, dates)
+    stage_dates(staged, staged_root, dates_without_staged_rows(raw))
     (raw.transform(unloadable_normal).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("ds").parquet(quarantine_root))
     back = read_staged(spark, staged_root)
     loadable, _ = _loadable_staged(back)
     start = next_id_after(spark.read.parquet(warehouse))
-    batch = warehouse_batch(loadable, start, loaded_at,
-                            order_by=["ds", "sensor_id", "timestamp", "temperature_c"])
+    batch = warehouse_batch(loadable, start, loaded_at, group_order=["ds"])
     append_rows(batch, warehouse)
     return batch
 
@@ -158,9 +164,8 @@ def transform_stage(spark: SparkSession, landing_root: str, staged_root: str,
     read back (five staged columns plus ds).
     """
     landed = read_landed(spark, landing_root)
-    dates = [r.ds.isoformat() for r in landed.select("ds").distinct().collect()]
     staged, bad_time = staged_rows(landed)
-    stage_dates(staged, staged_root, dates)
+    stage_dates(staged, staged_root, dates_without_staged_rows(landed))
     bad_time.write.mode("overwrite").parquet(quarantine_root)
     return read_staged(spark, staged_root)
 

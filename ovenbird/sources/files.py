@@ -2,10 +2,11 @@
 
 Layout
 ------
-Landed readings live under ``<root>/ds=<run date>/file_name=<batch file>/`` as
-JSON Lines.  Each landed batch keeps its own folder, so a reader can still tell
-which batch file a record came from, and a run date can be replaced on its own
-with dynamic partition overwrite.
+Landed readings live under ``<root>/ds=<run date>/`` as JSON Lines.  Each record
+keeps the batch file it came from and its position there (``file_name``,
+``record_no``), so a reader can still tell records and batches apart, while a run
+date is a single folder that can be replaced on its own with dynamic partition
+overwrite.
 
 Staged readings live under ``<root>/ds=<run date>/`` as CSV with the header
 ``sensor_id,timestamp,temperature,status,temperature_f``; reading times are
@@ -23,50 +24,49 @@ from ovenbird.schemas import LANDED_RECORD, STAGED_COLUMNS, STAGED_READING
 
 CORRUPT_COLUMN = "_corrupt_record"
 
+LANDED_FIELDS = T.StructType(
+    LANDED_RECORD.fields + [T.StructField("file_name", T.StringType(), True),
+                            T.StructField("record_no", T.IntegerType(), True)])
 LANDED_WITH_PARTITIONS = T.StructType(
-    LANDED_RECORD.fields + [T.StructField("ds", T.DateType(), True),
-                            T.StructField("file_name", T.StringType(), True)])
+    LANDED_FIELDS.fields + [T.StructField("ds", T.DateType(), True)])
 
 
 def date_folder(root: str, ds: str) -> str:
     return f"{root.rstrip('/')}/ds={ds}"
 
 
-def write_landed(readings: DataFrame, root: str, partitions: int | None = None) -> None:
-    """Land raw readings as JSON Lines, replacing only the run dates present in ``readings``.
+def write_landed(readings: DataFrame, root: str) -> None:
+    """Land raw readings as JSON Lines per run date, replacing only the dates present.
 
-    ``readings`` needs ``ds``, ``file_name`` and the four record fields.  Rows are
-    range-partitioned by (ds, file_name, record_no) when that column is present,
-    so a very large batch file is spread over several tasks instead of one.
+    ``readings`` needs ``ds``, ``file_name``, ``record_no`` and the four record
+    fields.  Rows are written from their current partitions (no shuffle); each
+    task writes one file per run date it holds.
     """
-    keys = ["ds", "file_name"] + (["record_no"] if "record_no" in readings.columns else [])
-    ordered = (readings.repartitionByRange(partitions, *keys) if partitions
-               else readings.repartitionByRange(*keys))
-    (ordered.select(*[f.name for f in LANDED_RECORD.fields], "ds", "file_name")
+    (readings.select(*[f.name for f in LANDED_FIELDS.fields], "ds")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ds", "file_name")
+     .partitionBy("ds")
      .json(root))
 
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
     """Landed records with an explicit schema, reading time kept as text.
 
-    A record that is not a JSON object fails the scan with an error naming its
-    batch file; nothing is guessed.
+    A record that is not a JSON object fails the scan with an error naming the
+    file it was read from; nothing is guessed.
     """
-    schema = T.StructType(LANDED_RECORD.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())]
-                          + LANDED_WITH_PARTITIONS.fields[len(LANDED_RECORD.fields):])
+    schema = T.StructType(LANDED_FIELDS.fields + [T.StructField(CORRUPT_COLUMN, T.StringType()),
+                                                  T.StructField("ds", T.DateType())])
     raw = (spark.read.schema(schema)
            .option("mode", "PERMISSIVE")
            .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
            .option("basePath", root)
            .json(root))
     failure = F.raise_error(F.concat(F.lit("malformed landed record (not a JSON object) in "),
-                                     F.coalesce(F.col("file_name"), F.col("_metadata.file_path"))))
+                                     F.col("_metadata.file_path")))
     checked = F.when(F.col(CORRUPT_COLUMN).isNotNull(), failure).otherwise(F.col("sensor_id"))
     return raw.select(checked.alias("sensor_id"), "timestamp", "temperature", "status",
-                      "ds", "file_name")
+                      "ds", "file_name", "record_no")
 
 
 def scan_landed(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
