@@ -224,3 +224,18 @@ def test_model_scorer_chunks_are_bounded(spark):
 def test_score_customers_rejects_missing_fields(spark):
     out = score_customers(_customers(spark).where("credit_score IS NULL"), 42)
     assert {r.user_id for r in out.collect()} == {"C001", "C004", "c001"}
+
+
+def test_credit_model_beats_constant_on_held_out_rows(spark, data_dir):
+    from ovenbird.plans import credit_model
+    customers = spark.read.parquet(str(data_dir / "sf0.01" / "customers.parquet"))
+    model = credit_model.fit_credit_model(customers, seed=3)
+    predicted = credit_model.predictions(model, customers, seed=3)
+    metrics = {r.split: r for r in credit_model.evaluate(predicted).collect()}
+    test = metrics["test"]
+    assert test.rows > 100
+    assert test.mean_abs_error < 0.8 * test.baseline_abs_error
+    scored = credit_model.score_with_fitted_model(model, customers.where("credit_score IS NULL"))
+    assert scored.where("credit_score > 990").count() == 0
+    assert scored.count() == customers.where(
+        "credit_score IS NULL AND income IS NOT NULL AND loan_amt IS NOT NULL").count()
