@@ -53,6 +53,18 @@ def hour_start(ts: Column | str) -> Column:
                                 F.lit(0), F.lit(0))
 
 
+def wall_clock_instant(ts: Column | str) -> Column:
+    """A TIMESTAMP instant whose UTC reading equals the wall-clock TIMESTAMP_NTZ value.
+
+    Watermarks need a zoned TIMESTAMP; building it from the fields never consults
+    the session time zone.
+    """
+    ts = _col(ts)
+    seconds = (F.unix_date(F.to_date(ts)).cast("long") * 86400 + F.hour(ts) * 3600
+               + F.minute(ts) * 60 + F.second(ts))
+    return F.timestamp_seconds(seconds)
+
+
 def run_date_digits(file_name: Column | str) -> Column:
     """The eight run-date digits of a landed file name (``yyyyMMdd``), or NULL."""
     digits = F.regexp_extract(_col(file_name), _RUN_DATE_IN_FILE_NAME, 1)

@@ -164,6 +164,22 @@ def etl_run_summary(raw: DataFrame, limit: float = NORMAL_LIMIT_C) -> DataFrame:
           ("rows_read", "rows_normal", "rows_anomaly", "rows_missing", "rows_unloadable")])
 
 
+def late_files(raw: DataFrame) -> DataFrame:
+    """Batch files that arrived more than one day (UTC dates) after their run date."""
+    per_file = raw.groupBy("file_name", "ds").agg(F.min("arrived_at").alias("arrived_at"),
+                                                  F.count(F.lit(1)).alias("rows"))
+    days = F.datediff(utc_date("arrived_at"), F.col("ds"))
+    return (per_file.withColumn("days_after_run_date", days.cast("int"))
+            .where(F.col("days_after_run_date") > 1)
+            .select("file_name", "ds", "arrived_at", "days_after_run_date", "rows"))
+
+
+def sensor_status_mix(raw: DataFrame) -> DataFrame:
+    """Per sensor: records by status exactly as delivered (the filter never consults it)."""
+    return (distinct_records(raw.select("file_name", "record_no", "sensor_id", "status"))
+            .groupBy("sensor_id", "status").agg(F.count(F.lit(1)).alias("records")))
+
+
 # -- per-sensor aggregates --------------------------------------------------------
 
 def _normal_timed_records(raw: DataFrame, limit: float) -> DataFrame:
@@ -321,3 +337,11 @@ def sensor_temperature_quantiles_approx_from_tables(spark, tables_dir):
 
 def distinct_sensors_per_day_approx_from_tables(spark, tables_dir):
     return distinct_sensors_per_day_approx(_raw(spark, tables_dir))
+
+
+def late_files_from_tables(spark, tables_dir):
+    return late_files(_raw(spark, tables_dir))
+
+
+def sensor_status_mix_from_tables(spark, tables_dir):
+    return sensor_status_mix(_raw(spark, tables_dir))

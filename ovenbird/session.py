@@ -30,6 +30,9 @@ def build_session(master: str | None = None, app_name: str = "ovenbird",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Let adaptive execution size shuffle partitions by bytes; clusters set
+        # spark.sql.shuffle.partitions high and partitions are coalesced to this.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ovenbird.functions.temperature import fahrenheit
-from ovenbird.functions.timetext import parse_reading_time
+from ovenbird.functions.timetext import hour_start, parse_reading_time, wall_clock_instant
 from ovenbird.operators.readings import RECORD_KEY, filter_anomalies, filter_normal
 from ovenbird.session import work_folder
 from ovenbird.streaming.sources import raw_reading_stream
@@ -45,22 +45,21 @@ def anomaly_alerts(stream: DataFrame, dedup_window: str = ALERT_DEDUP_WINDOW) ->
 
 
 def hourly_windows(stream: DataFrame, lateness: str = "2 hours") -> DataFrame:
-    """Per sensor and hour of reading time: normal readings and their maximum.
+    """Per sensor and clock hour of reading time: normal readings and their maximum.
 
     Readings later than ``lateness`` behind the latest reading time seen are cut
     off by the watermark; a window is emitted once the watermark passes its end.
     """
     timed = filter_normal(stream).withColumn("reading_time", parse_reading_time("timestamp"))
     timed = timed.where(F.col("reading_time").isNotNull() & F.col("sensor_id").isNotNull())
-    event_time = F.col("reading_time").cast("timestamp")
-    windowed = (timed.withColumn("event_time", event_time)
+    windowed = (timed.withColumn("event_time", wall_clock_instant("reading_time"))
+                .withColumn("hour_start", hour_start("reading_time"))
                 .withWatermark("event_time", lateness)
-                .groupBy(F.window("event_time", "1 hour"), "sensor_id")
+                .groupBy(F.window("event_time", "1 hour"), "sensor_id", "hour_start")
                 .agg(F.count(F.lit(1)).alias("readings"), F.max("temperature").alias("max_c")))
     return windowed.select(
-        "sensor_id",
-        F.col("window.start").cast("timestamp_ntz").alias("hour_start"),
-        F.col("window.end").cast("timestamp_ntz").alias("hour_end"),
+        "sensor_id", "hour_start",
+        (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_end"),
         "readings", "max_c")
 
 
