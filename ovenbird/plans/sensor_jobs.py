@@ -37,7 +37,6 @@ from ovenbird.sources.tables import append_rows, conform, ensure_table, load_tab
 # Load time used when a job is run without one, so that results are reproducible.
 DEFAULT_LOADED_AT = datetime(2026, 5, 5, 0, 0, 0, tzinfo=timezone.utc)
 
-_CSV_TEXT_OPTIONS = STAGED_CSV_OPTIONS
 
 
 def staged_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -71,17 +70,12 @@ def stage_dates(staged: DataFrame, root: str, empty_dates: list[str]) -> None:
     """
     spark = staged.sparkSession
     (staged.select(*STAGED_COLUMNS, "ds")
-     .write.mode("overwrite").options(**_CSV_TEXT_OPTIONS)
+     .write.mode("overwrite").options(**STAGED_CSV_OPTIONS)
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("ds").csv(root))
     empty = spark.createDataFrame([], STAGED_READING)
     for ds in empty_dates:
-        empty.write.mode("overwrite").options(**_CSV_TEXT_OPTIONS).csv(date_folder(root, ds))
-
-
-def read_staged_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Staged CSV rows (five staged columns plus ds), text read back unchanged."""
-    return read_staged(spark, root)
+        empty.write.mode("overwrite").options(**STAGED_CSV_OPTIONS).csv(date_folder(root, ds))
 
 
 def warehouse_batch(staged: DataFrame, start_id: int, loaded_at: datetime,
@@ -112,7 +106,7 @@ def run_sensor_etl_daily(spark: SparkSession, raw: DataFrame, warehouse: str, st
     ensure_table(spark, warehouse, SENSOR_READINGS)
     day = raw.where(F.col("ds") == F.lit(ds).cast("date"))
     staged, bad_time = staged_rows(day)
-    write_staged(staged.drop("ds"), staged_root, ds, options=_CSV_TEXT_OPTIONS)
+    write_staged(staged.drop("ds"), staged_root, ds, options=STAGED_CSV_OPTIONS)
     unloadable_normal(day).write.mode("overwrite").parquet(date_folder(quarantine_root, ds))
     back = read_staged(spark, date_folder(staged_root, ds))
     loadable, _ = _loadable_staged(back)
