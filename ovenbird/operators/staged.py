@@ -9,30 +9,62 @@ per-file header check, a small aggregate joined back on file_name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ovenbird.functions.csvtext import (field_count, split_fields, strip_carriage_return,
                                         typed_fields)
 from ovenbird.schemas import STAGED_COLUMNS, STAGED_HEADER
+from ovenbird.session import ensure_checkpoint_dir
 
 LINE_KEY = ["file_name", "line_no"]
 
 
+def number_lines(text: DataFrame) -> DataFrame:
+    """Exact 1-based line numbers for lines read by splittable text scans.
+
+    ``text`` has one row per line with ``path`` (the file) and ``block`` (the start
+    offset of the file split that produced the line), in scan order.  A split is
+    read by one task in file order, so a line's number is the number of lines in
+    earlier splits of its file plus its position within its split.  Positions come
+    from ``monotonically_increasing_id`` over the checkpointed scan; the per-split
+    counts form a table with one row per split.  A very large file is therefore
+    numbered by many tasks, never gathered into one.
+    """
+    ensure_checkpoint_dir(text.sparkSession)
+    tagged = (text.withColumn("_part", F.spark_partition_id())
+              .withColumn("_mono", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    splits = tagged.groupBy("path", "block", "_part").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("_mono").alias("_first"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = splits.select("path", "block", "_part", "_first",
+                            F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    numbered = tagged.join(offsets, ["path", "block", "_part"])
+    line_no = F.col("_offset") + F.col("_mono") - F.col("_first") + F.lit(1)
+    return numbered.withColumn("line_no", line_no.cast("int")).drop(
+        "_part", "_mono", "_first", "_offset")
+
+
+def scanned_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of the text files under ``root`` with path and split start, lines split on LF only."""
+    return (spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(root)
+            .select(F.col("_metadata.file_path").alias("path"),
+                    F.col("_metadata.file_block_start").alias("block"),
+                    F.col("value").alias("line")))
+
+
 def read_staged_text(spark: SparkSession, root: str) -> DataFrame:
     """Staged CSV files under ``root`` as (file_name, line_no, ds, line) rows.
 
-    Each file is read whole and split into numbered lines, so line numbers are
-    exact; staged part files are bounded in size by the writer.
+    Files are read in splits like any text input; line numbers are restored by
+    :func:`number_lines`.  The run date comes from the ``ds=<date>`` folder.
     """
-    files = (spark.read.option("recursiveFileLookup", True)
-             .text(root, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("path"), F.col("value")))
+    numbered = number_lines(scanned_lines(spark, root))
     ds = F.try_to_date(F.regexp_extract("path", r"/ds=(\d{4}-\d{2}-\d{2})/", 1), "yyyy-MM-dd")
-    body = F.regexp_replace("value", r"\n\z", "")
-    lines = files.select(F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"), ds.alias("ds"),
-                         F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "ds", "line")
+    return numbered.select(F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
+                           "line_no", ds.alias("ds"), "line")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

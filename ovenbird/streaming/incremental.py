@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ovenbird.operators.staged import parse_staged_lines
+from ovenbird.operators.staged import number_lines, parse_staged_lines
 from ovenbird.plans.sensor_jobs import _loadable_staged, staged_rows, warehouse_batch
 from ovenbird.schemas import SENSOR_READINGS, STAGED_COLUMNS
 from ovenbird.sources.files import STAGED_CSV_OPTIONS
@@ -73,11 +73,7 @@ def load_staged_text(spark: SparkSession, root: str, warehouse: str, checkpoint:
     ensure_table(spark, warehouse, SENSOR_READINGS)
 
     def as_lines(batch: DataFrame) -> DataFrame:
-        body = F.regexp_replace("value", r"\n\z", "")
-        exploded = batch.select("file_name", "ds",
-                                F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-        return exploded.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"),
-                               "ds", "line")
+        return number_lines(batch).select("file_name", "line_no", "ds", "line")
 
     def load_epoch(batch: DataFrame, epoch_id: int) -> None:
         rows, bad = parse_staged_lines(as_lines(batch))

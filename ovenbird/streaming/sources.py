@@ -8,6 +8,7 @@ every file once.  Files must not change after they appear.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ovenbird.schemas import RAW_READINGS, STAGED_READING
@@ -63,8 +64,16 @@ def staged_csv_stream(spark: SparkSession, staged_root: str,
 
 
 def staged_text_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    """Staged CSV files kept as ``ds=/file_name=/`` text, one row per whole file."""
+    """Lines of staged CSV files kept as ``ds=/file_name=/`` text, as the files appear.
+
+    Each line carries its file's path and the start of the split it was read
+    from, so exact line numbers can be restored per micro-batch
+    (:func:`ovenbird.operators.staged.number_lines`).
+    """
     schema = T.StructType([T.StructField("value", T.StringType()),
                            T.StructField("ds", T.DateType()),
                            T.StructField("file_name", T.StringType())])
-    return _reader(spark, None, max_files).schema(schema).text(root, wholetext=True)
+    lines = _reader(spark, None, max_files).schema(schema).option("lineSep", "\n").text(root)
+    return lines.select("file_name", "ds", F.col("_metadata.file_path").alias("path"),
+                        F.col("_metadata.file_block_start").alias("block"),
+                        F.col("value").alias("line"))

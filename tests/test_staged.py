@@ -75,3 +75,27 @@ def test_audit_law_and_header_only(spark):
         assert r.lines == len(FILES[name])
     assert audit["header_only.csv"].header_only
     assert audit["good.csv"].blank == 2 and audit["good.csv"].valid == 4
+
+
+def test_line_numbers_are_exact_across_file_splits(spark, folder):
+    from ovenbird.operators.staged import read_staged_text
+    import os
+    day = os.path.join(folder, "ds=2026-04-01")
+    os.makedirs(day)
+    with open(os.path.join(day, "big.csv"), "w", newline="") as f:
+        f.write(STAGED_HEADER + "\n")
+        for i in range(2, 6001):
+            f.write(f"SENSOR_{i},2026-04-02 10:00:00,{i}.5,on,1.0" + ("\r\n" if i % 50 == 0 else "\n"))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+        lines = read_staged_text(spark, folder)
+        rows = lines.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert len(rows) == 6000
+    for r in rows:
+        if r.line_no > 1:
+            assert r.line.startswith(f"SENSOR_{r.line_no},"), r
+        assert r.ds == D and r.file_name == "big.csv"
+    assert sum(r.line.endswith("\r") for r in rows) == 120
