@@ -8,6 +8,7 @@ falls back to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,12 +47,20 @@ def build_session(master: str | None = None, app_name: str = "ovenbird",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder of ``spark.checkpoint.dir``; raises when the cluster names none."""
+    """The shared folder of ``spark.checkpoint.dir``.
+
+    On a cluster the setting must name a folder every executor reaches; without it
+    this raises.  A local-mode session runs every task in one process on one
+    machine, so there a fresh local folder is taken and recorded in the session.
+    """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getConf().get(
         CHECKPOINT_DIR_KEY, None)
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; name a shared folder for job outputs")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_DIR_KEY} is not set; name a shared folder for job outputs")
+        root = tempfile.mkdtemp(prefix="ovenbird-")
+        spark.conf.set(CHECKPOINT_DIR_KEY, root)
     return root.rstrip("/")
 
 
