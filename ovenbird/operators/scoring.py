@@ -10,6 +10,9 @@ the same rows by later steps.
 
 from __future__ import annotations
 
+import hashlib
+import json
+import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -42,23 +45,16 @@ def split_by_contract(applicants: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, rejected
 
 
-def score_columns(seed: int | str = 42, user_id: str = "user_id", income: str = "income"):
-    """(credit_score, grade) columns of the formula scorer."""
-    score = credit_score(F.col(income), keyed_draw(F.col(user_id), seed))
-    return score, credit_grade(score)
-
-
 def score_customers(applicants: DataFrame, seed: int | str = 42) -> DataFrame:
     """One (user_id, credit_score, grade) per valid applicant row; loan_amt is unused."""
     valid, _ = split_by_contract(applicants)
-    score, grade = score_columns(seed)
+    score = credit_score(F.col("income"), keyed_draw(F.col("user_id"), seed))
     scored = valid.select("user_id", score.alias("credit_score"))
     return scored.withColumn("grade", credit_grade("credit_score"))
 
 
 def formula_scorer(seed: int | str = 42) -> Scorer:
     """A plain-Python twin of the formula scorer, usable as a pluggable scorer."""
-    import hashlib
 
     def score(records: list[dict]) -> list[dict]:
         out = []
@@ -123,8 +119,6 @@ def http_scorer(url: str, timeout: float = 30.0) -> Scorer:
     The call times out after ``timeout`` seconds and any non-2xx status raises,
     so a failing service fails the job instead of being logged and ignored.
     """
-    import json
-    import urllib.request
 
     def score(records: list[dict]) -> list[dict]:
         payload = json.dumps(records, default=int).encode("utf-8")
