@@ -24,9 +24,23 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def _known_schemas() -> dict[str, T.StructType]:
+    from ovenbird.schemas import CUSTOMERS, RAW_READINGS, SENSOR_READINGS
+    return {"raw_readings": RAW_READINGS, "sensor_readings": SENSOR_READINGS,
+            "customers": CUSTOMERS}
+
+
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one named Parquet table; filters and projections reach the scan."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Read one named Parquet table; filters and projections reach the scan.
+
+    Tables whose layout the jobs rely on are read with their explicit schema, so
+    a file with a drifted column type fails the scan instead of being reinterpreted.
+    """
+    reader = spark.read
+    schema = _known_schemas().get(name)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def read_table(spark: SparkSession, target: str, *, jdbc: dict[str, str] | None = None,
