@@ -14,6 +14,8 @@ import hashlib
 import json
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import TimeoutError as FutureTimeout
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -68,12 +70,26 @@ def formula_scorer(seed: int | str = 42) -> Scorer:
     return score
 
 
-def _call_in_chunks(scorer: Scorer, chunk_size: int):
+def _call_in_chunks(scorer: Scorer, chunk_size: int, timeout: float | None):
+    def call(records: list[dict]) -> list[dict]:
+        if timeout is None:
+            return scorer(records)
+        pool = ThreadPoolExecutor(max_workers=1)
+        future = pool.submit(scorer, records)
+        try:
+            return future.result(timeout=timeout)
+        except FutureTimeout as exc:
+            if future.done():          # the scorer itself raised a time-out
+                raise
+            raise TimeoutError(f"scorer gave no answer within {timeout} s") from exc
+        finally:
+            pool.shutdown(wait=False)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for start in range(0, len(pdf), chunk_size):
                 records = pdf.iloc[start:start + chunk_size].to_dict("records")
-                replies = scorer(records)
+                replies = call(records)
                 if len(replies) != len(records):
                     raise ContractError(
                         f"scorer returned {len(replies)} replies for {len(records)} records")
@@ -87,13 +103,14 @@ def _call_in_chunks(scorer: Scorer, chunk_size: int):
     return run
 
 
-def score_with_model(applicants: DataFrame, scorer: Scorer, chunk_size: int = 1000) -> DataFrame:
+def score_with_model(applicants: DataFrame, scorer: Scorer, chunk_size: int = 1000,
+                     timeout: float | None = 120.0) -> DataFrame:
     """Score valid applicants with ``scorer``, called on at most ``chunk_size`` records.
 
-    Replies are validated (all three fields present, one reply per record) and
-    checkpointed once under the session's checkpoint folder, so the scorer's
-    answers are fixed before anything downstream reads them.  Scorer errors
-    propagate and fail the job.
+    Each call must answer within ``timeout`` seconds.  Replies are validated (all
+    three fields present, one reply per record) and checkpointed once under the
+    session's checkpoint folder, so the scorer's answers are fixed before anything
+    downstream reads them.  Scorer errors and time-outs propagate and fail the job.
     """
     if chunk_size < 1:
         raise ValueError("chunk_size must be positive")
@@ -107,7 +124,7 @@ def score_with_model(applicants: DataFrame, scorer: Scorer, chunk_size: int = 10
     ])
     spark = applicants.sparkSession
     ensure_checkpoint_dir(spark)
-    replies = records.mapInPandas(_call_in_chunks(scorer, chunk_size), reply_schema)
+    replies = records.mapInPandas(_call_in_chunks(scorer, chunk_size, timeout), reply_schema)
     typed = replies.select("user_id", F.col("credit_score").try_cast("int").alias("credit_score"),
                            "grade")
     return typed.checkpoint(eager=True).select(*[f.name for f in SCORE_RESPONSE.fields])

@@ -28,17 +28,15 @@ from ovenbird.operators.staged import audit_staged_files, parse_staged_lines
 from ovenbird.plans.sensor_reports import latest_run_date
 from ovenbird.schemas import (SENSOR_ID_MAX_CHARS, SENSOR_READINGS, STAGED_COLUMNS,
                               STAGED_READING)
-from ovenbird.sources.files import (STAGED_CSV_OPTIONS, date_folder, read_landed, read_staged,
-                                    write_landed, write_staged)
 from ovenbird.session import work_folder
-from ovenbird.sources.files import scan_landed
+from ovenbird.sources.files import (STAGED_CSV_OPTIONS, date_folder, read_landed, read_staged,
+                                    scan_landed, write_landed, write_staged)
 from ovenbird.sources.tables import append_rows, conform, ensure_table, load_table, table_path
 
 # Load time used when a job is run without one, so that results are reproducible.
 DEFAULT_LOADED_AT = datetime(2026, 5, 5, 0, 0, 0, tzinfo=timezone.utc)
 
 
-
 def staged_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(staged, bad_time) from raw readings.
 
@@ -105,7 +103,7 @@ def run_sensor_etl_daily(spark: SparkSession, raw: DataFrame, warehouse: str, st
     """Run the ETL for run date ``ds``; returns the rows appended to ``warehouse``."""
     ensure_table(spark, warehouse, SENSOR_READINGS)
     day = raw.where(F.col("ds") == F.lit(ds).cast("date"))
-    staged, bad_time = staged_rows(day)
+    staged, _ = staged_rows(day)
     write_staged(staged.drop("ds"), staged_root, ds, options=STAGED_CSV_OPTIONS)
     unloadable_normal(day).write.mode("overwrite").parquet(date_folder(quarantine_root, ds))
     back = read_staged(spark, date_folder(staged_root, ds))
@@ -181,7 +179,6 @@ def load_staged_lines(spark: SparkSession, lines: DataFrame, warehouse: str,
     return batch
 
 
-
 # -- (spark, tables_dir) entry points -----------------------------------------------------
 # Jobs that only read the given tables write their outputs to a fresh folder under
 # the session's checkpoint folder and return what they wrote, read back.

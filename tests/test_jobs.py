@@ -239,3 +239,15 @@ def test_credit_model_beats_constant_on_held_out_rows(spark, data_dir):
     assert scored.where("credit_score > 990").count() == 0
     assert scored.count() == customers.where(
         "credit_score IS NULL AND income IS NOT NULL AND loan_amt IS NOT NULL").count()
+
+
+def test_model_scorer_times_out(spark):
+    import time
+    applicants = spark.createDataFrame([("U1", 1, 1)], "user_id string, income int, loan_amt int")
+
+    def slow(records):
+        time.sleep(5)
+        return formula_scorer(1)(records)
+
+    with pytest.raises(Exception, match="no answer within"):
+        score_with_model(applicants, slow, timeout=0.5).collect()
