@@ -52,6 +52,8 @@ def write_landed(readings: DataFrame, root: str) -> None:
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
     """Landed records with an explicit schema, reading time kept as text.
 
+    Files may hold JSON Lines or one-line JSON arrays of records.  Records that do
+    not carry their batch file name take the name of the file they were read from.
     A record that is not a JSON object fails the scan with an error naming the
     file it was read from; nothing is guessed.
     """
@@ -65,8 +67,9 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
     failure = F.raise_error(F.concat(F.lit("malformed landed record (not a JSON object) in "),
                                      F.col("_metadata.file_path")))
     checked = F.when(F.col(CORRUPT_COLUMN).isNotNull(), failure).otherwise(F.col("sensor_id"))
+    file_name = F.coalesce(F.col("file_name"), F.col("_metadata.file_name"))
     return raw.select(checked.alias("sensor_id"), "timestamp", "temperature", "status",
-                      "ds", "file_name", "record_no")
+                      "ds", file_name.alias("file_name"), "record_no")
 
 
 def scan_landed(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:

@@ -74,3 +74,25 @@ def test_hourly_windows_match_batch_hours_closed_by_watermark(spark, folder):
     assert emitted and all(batch[k] == v for k, v in emitted.items())
     latest = max(k[1] for k in batch)
     assert all(k in emitted for k in batch if k[1] < latest)
+
+
+def test_batch_file_as_json_array_stages_recorded_values(spark, folder):
+    """A batch file in its original form: one JSON array on one line."""
+    from ovenbird.plans.sensor_jobs import transform_stage
+    pair_a = [25.03, 54.32, 56.28, 37.55, 72.84, 54.85, 53.86, 125.63, 133.17, 63.37]
+    records = ",".join(
+        '{"sensor_id": "SENSOR_%d", "timestamp": "2026-04-10 09:00:03", "temperature": %s, '
+        '"status": "on"}' % (i + 1, t) for i, t in enumerate(pair_a))
+    day = os.path.join(folder, "landed", "ds=2026-04-09")
+    os.makedirs(day)
+    with open(os.path.join(day, "sensor_data_20260409.json"), "w") as f:
+        f.write("[" + records + "]")
+    staged = transform_stage(spark, os.path.join(folder, "landed"), os.path.join(folder, "staged"),
+                             os.path.join(folder, "q"))
+    got = {r.sensor_id: r.temperature_f for r in staged.collect()}
+    # Fahrenheit values recorded for this batch by an earlier run of the transform step.
+    assert got == {"SENSOR_1": 77.054, "SENSOR_2": 129.776, "SENSOR_3": 133.304,
+                   "SENSOR_4": 99.59, "SENSOR_5": 163.11200000000002,
+                   "SENSOR_6": 130.73000000000002, "SENSOR_7": 128.948, "SENSOR_10": 146.066}
+    landed, _ = scan_landed(spark, os.path.join(folder, "landed"))
+    assert {r.file_name for r in landed.collect()} == {"sensor_data_20260409.json"}
