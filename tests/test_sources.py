@@ -96,3 +96,22 @@ def test_batch_file_as_json_array_stages_recorded_values(spark, folder):
                    "SENSOR_6": 130.73000000000002, "SENSOR_7": 128.948, "SENSOR_10": 146.066}
     landed, _ = scan_landed(spark, os.path.join(folder, "landed"))
     assert {r.file_name for r in landed.collect()} == {"sensor_data_20260409.json"}
+
+
+def test_staged_csv_in_original_form_reads_exact_doubles(spark, folder):
+    """A staged file as the transform step wrote it for one recorded batch."""
+    from ovenbird.sources.files import read_staged
+    lines = ["sensor_id,timestamp,temperature,status,temperature_f",
+             "SENSOR_1,2026-04-14 09:00:04,66.26,on,151.26800000000003",
+             "SENSOR_2,2026-04-14 09:00:04,92.0,on,197.6",
+             "SENSOR_3,2026-04-14 09:00:04,77.82,on,172.076",
+             "SENSOR_8,2026-04-14 09:00:04,21.84,on,71.312",
+             "SENSOR_10,2026-04-14 09:00:04,77.88,on,172.184"]
+    day = os.path.join(folder, "ds=2026-04-13")
+    os.makedirs(day)
+    with open(os.path.join(day, "preprocessing_data_DAG20260414.csv"), "w") as f:
+        f.write("\n".join(lines) + "\n")
+    rows = {r.sensor_id: r for r in read_staged(spark, folder).collect()}
+    assert rows["SENSOR_1"].temperature_f == 151.26800000000003
+    assert rows["SENSOR_8"].timestamp == dt.datetime(2026, 4, 14, 9, 0, 4)
+    assert {r.ds for r in rows.values()} == {dt.date(2026, 4, 13)}
