@@ -22,19 +22,35 @@ def _done_dir(state: str) -> str:
     return f"{state}/done"
 
 
-def last_committed_id(spark: SparkSession, state: str, table: str) -> int:
-    """The last id used by a committed epoch, or the table's largest id before any epoch."""
+def _marker_last_id(spark: SparkSession, state: str, epoch_id: int) -> int | None:
+    """The last id recorded by ``epoch_id``'s marker, or None when it has none.
+
+    Looks up that one marker by name, so the cost does not grow with the number
+    of epochs a long-running stream has committed.
+    """
+    fs, _ = _fs_path(spark, state)
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{_done_dir(state)}/epoch={epoch_id}-last_id=*")
+    found = fs.globStatus(pattern)
+    if not found:
+        return None
+    return int(str(found[0].getPath().getName()).split("last_id=")[1])
+
+
+def last_committed_id(spark: SparkSession, state: str, table: str, epoch_id: int) -> int:
+    """The last id used before ``epoch_id``: the previous epoch's marker, else the
+    latest marker of any earlier epoch, else the table's largest id."""
+    previous = _marker_last_id(spark, state, epoch_id - 1)
+    if previous is not None:
+        return previous
     marks = [n for n in list_names(spark, _done_dir(state)) if "-last_id=" in n]
-    if marks:
-        latest = max(marks, key=lambda n: int(n.split("-")[0].split("=")[1]))
+    earlier = [n for n in marks if int(n.split("-")[0].split("=")[1]) < epoch_id]
+    if earlier:
+        latest = max(earlier, key=lambda n: int(n.split("-")[0].split("=")[1]))
         return int(latest.split("last_id=")[1])
     return next_id_after(spark.read.parquet(table))
 
 
-def committed_epochs(spark: SparkSession, state: str) -> set[int]:
-    return {int(n.split("-")[0].split("=")[1]) for n in list_names(spark, _done_dir(state))}
-
-
 def append_epoch(batch: DataFrame, epoch_id: int, table: str, state: str,
                  make_rows: Callable[[DataFrame, int], DataFrame]) -> None:
     """Append ``make_rows(batch, start_id)`` to ``table`` exactly once for ``epoch_id``.
@@ -43,15 +59,15 @@ def append_epoch(batch: DataFrame, epoch_id: int, table: str, state: str,
     the appended rows is remembered for the next epoch.
     """
     spark = batch.sparkSession
-    if epoch_id in committed_epochs(spark, state):
+    if _marker_last_id(spark, state, epoch_id) is not None:
         return
     staging = f"{state}/staging/epoch={epoch_id}"
     if not path_exists(spark, f"{staging}/_SUCCESS"):
-        start = last_committed_id(spark, state, table)
+        start = last_committed_id(spark, state, table, epoch_id)
         make_rows(batch, start).write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
     top = staged.agg({"id": "max"}).first()[0]
-    last = int(top) if top is not None else last_committed_id(spark, state, table)
+    last = int(top) if top is not None else last_committed_id(spark, state, table, epoch_id)
     fs, _ = _fs_path(spark, table)
     jvm = spark.sparkContext._jvm
     for name in list_names(spark, staging):
