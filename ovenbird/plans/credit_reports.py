@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenbird.functions.credit import credit_grade, credit_score, income_bonus, keyed_draw
+from ovenbird.functions.timetext import utc_date
 from ovenbird.operators.scoring import (formula_scorer, score_customers, score_with_model,
                                         split_by_contract)
 from ovenbird.operators.validation import (coerce_requests, rejected_request_batches,
@@ -18,6 +19,7 @@ from ovenbird.operators.validation import (coerce_requests, rejected_request_bat
 from ovenbird.sources.tables import load_table, read_table, table_path
 
 DEFAULT_SEED = 42
+KEY_COLUMN = "user_id"
 
 
 def _customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,6 +151,25 @@ def reply_reconciliation(customers: DataFrame, replies: DataFrame) -> DataFrame:
                        F.coalesce(F.col("replies"), F.lit(0)).cast("long").alias("replies"))
 
 
+def reply_score_drift(customers: DataFrame, replies: DataFrame) -> DataFrame:
+    """Per known customer with a valid reply: the latest reply's score against the stored one."""
+    latest = latest_reply_per_user(replies).select(
+        KEY_COLUMN, F.col("credit_score").alias("reply_score"), F.col("grade").alias("reply_grade"))
+    both = customers.select(KEY_COLUMN, F.col("credit_score").alias("stored_score"),
+                            F.col("grade").alias("stored_grade")).join(latest, KEY_COLUMN)
+    return both.withColumn("score_change", F.col("reply_score") - F.col("stored_score"))
+
+
+def pending_backlog(customers: DataFrame) -> DataFrame:
+    """Pending customers per creation day (UTC), split by whether they can be scored."""
+    pending = customers.where(F.col("credit_score").isNull())
+    scorable = F.col("income").isNotNull() & F.col("loan_amt").isNotNull()
+    return pending.groupBy(utc_date("created_at").alias("created_on")).agg(
+        F.count(F.lit(1)).alias("pending"),
+        F.sum(F.when(scorable, 1).otherwise(0)).cast("long").alias("scorable"),
+        F.sum(F.when(scorable, 0).otherwise(1)).cast("long").alias("missing_fields"))
+
+
 def score_request_batches(requests: DataFrame,
                           seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
     """Score whole request batches as the scoring service would.
@@ -245,3 +266,12 @@ def reply_reconciliation_from_tables(spark, tables_dir):
 def score_request_batch_from_tables(spark, tables_dir, seed=DEFAULT_SEED):
     scores, _ = score_request_batches(load_table(spark, tables_dir, "score_requests"), seed)
     return scores
+
+
+def reply_score_drift_from_tables(spark, tables_dir):
+    return reply_score_drift(_customers(spark, tables_dir),
+                             load_table(spark, tables_dir, "score_replies"))
+
+
+def pending_backlog_from_tables(spark, tables_dir):
+    return pending_backlog(_customers(spark, tables_dir))
