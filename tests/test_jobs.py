@@ -251,3 +251,16 @@ def test_model_scorer_times_out(spark):
 
     with pytest.raises(Exception, match="no answer within"):
         score_with_model(applicants, slow, timeout=0.5).collect()
+
+
+def test_command_line_runs_daily_etl(spark, folder):
+    from ovenbird.__main__ import main
+    raw = spark.createDataFrame(raw_rows(), RAW_READINGS)
+    raw.write.parquet(f"{folder}/raw")
+    main(["sensor-etl-daily", "--raw", f"{folder}/raw", "--warehouse", f"{folder}/wh",
+          "--staged", f"{folder}/staged", "--quarantine", f"{folder}/q", "--ds", "2026-04-09",
+          "--loaded-at", "2026-04-10T12:00:00"])
+    assert spark.read.parquet(f"{folder}/wh").count() == 10
+    main(["sensor-load-staged", "--staged", f"{folder}/staged", "--warehouse", f"{folder}/wh",
+          "--quarantine", f"{folder}/q2", "--loaded-at", "2026-04-11T12:00:00"])
+    assert spark.read.parquet(f"{folder}/wh").count() == 20
