@@ -250,3 +250,9 @@ def ensure_table_from_tables(spark, tables_dir):
     ensure_table(spark, path, SENSOR_READINGS)
     ensure_table(spark, path, SENSOR_READINGS)
     return spark.read.parquet(path)
+
+
+def staged_quarantine_from_tables(spark, tables_dir):
+    """Staged lines the loader rejects, with file, line number and reason."""
+    _, quarantine = parse_staged_lines(load_table(spark, tables_dir, "staged_lines"))
+    return quarantine

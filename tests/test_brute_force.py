@@ -62,6 +62,19 @@ def test_csv_scan_and_audit_against_csv_module(spark, data_dir, scale):
     audit = {r.file_name: (r.lines, r.blank, r.valid, r.rejected)
              for r in sensor_jobs.staged_file_audit_from_tables(spark, tables).collect()}
     assert audit == want_audit
+    rejected = {(r.file_name, r.line_no): r.reason
+                for r in sensor_jobs.staged_quarantine_from_tables(spark, tables).collect()}
+    want_rejected = {}
+    for name, group in lines.groupby("file_name"):
+        group = group.sort_values("line_no")
+        header_ok = group.iloc[0].line_no == 1 and group.iloc[0].line.rstrip("\r") == STAGED_HEADER
+        for r in group.itertuples():
+            kind, _ = _valid_fields(r.line) if r.line_no > 1 else ("header", None)
+            if not header_ok and kind != "blank":
+                want_rejected[(name, r.line_no)] = "bad_header"
+            elif kind == "rejected":
+                want_rejected[(name, r.line_no)] = "malformed"
+    assert rejected == want_rejected
 
 
 @pytest.mark.parametrize("scale", SCALES)
