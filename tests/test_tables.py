@@ -105,3 +105,25 @@ def test_identity_is_dense_ordered_and_partition_free(spark):
         assert [r.id for r in rows] == list(range(101, 5101))
         keys = [(r.a, r.b) for r in rows]
         assert keys == sorted(keys)
+
+
+def test_failed_replacement_leaves_the_table(spark, folder):
+    path = f"{folder}/customers"
+    replace_table(_customers(spark), path)
+    failing = spark.read.parquet(path).withColumn(
+        "grade", F.when(F.col("user_id") == "C002", F.raise_error(F.lit("load failed")))
+        .otherwise(F.col("grade")))
+    with pytest.raises(Exception, match="load failed"):
+        replace_table(failing, path)
+    assert sorted(r.user_id for r in spark.read.parquet(path).collect()) == ["C001", "C002"]
+
+
+def test_failed_truncate_reload_keeps_old_rows(spark, folder):
+    from ovenbird.plans.credit_jobs import truncate_reload
+    path = f"{folder}/customers"
+    replace_table(_customers(spark), path)
+    bad = spark.createDataFrame([("N1", 1, 1)], "user_id string, income int, loan_amt int").withColumn(
+        "income", F.raise_error(F.lit("reload failed")).cast("int"))
+    with pytest.raises(Exception, match="reload failed"):
+        truncate_reload(spark, path, bad)
+    assert spark.read.parquet(path).count() == 2
