@@ -65,6 +65,17 @@ def wall_clock_instant(ts: Column | str) -> Column:
     return F.timestamp_seconds(seconds)
 
 
+def instant_to_wall_clock(ts: Column | str) -> Column:
+    """The TIMESTAMP_NTZ whose value is the instant's UTC reading (inverse of
+    :func:`wall_clock_instant`), built from its fields without a session zone."""
+    seconds = F.unix_seconds(_col(ts))
+    day = F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
+    in_day = F.pmod(seconds, F.lit(86400))
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day),
+                                (in_day / 3600).cast("int"), (F.pmod(in_day, F.lit(3600)) / 60)
+                                .cast("int"), F.pmod(in_day, F.lit(60)).cast("int"))
+
+
 def run_date_digits(file_name: Column | str) -> Column:
     """The eight run-date digits of a landed file name (``yyyyMMdd``), or NULL."""
     digits = F.regexp_extract(_col(file_name), _RUN_DATE_IN_FILE_NAME, 1)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ovenbird.functions.temperature import fahrenheit
-from ovenbird.functions.timetext import hour_start, parse_reading_time, wall_clock_instant
+from ovenbird.functions.timetext import (instant_to_wall_clock, parse_reading_time,
+                                         wall_clock_instant)
 from ovenbird.operators.readings import RECORD_KEY, filter_anomalies, filter_normal
 from ovenbird.session import work_folder
 from ovenbird.streaming.sources import raw_reading_stream
@@ -44,22 +45,26 @@ def anomaly_alerts(stream: DataFrame, dedup_window: str = ALERT_DEDUP_WINDOW) ->
             .dropDuplicatesWithinWatermark(RECORD_KEY))
 
 
-def hourly_windows(stream: DataFrame, lateness: str = "2 hours") -> DataFrame:
-    """Per sensor and clock hour of reading time: normal readings and their maximum.
+def hourly_windows(stream: DataFrame, lateness: str = "2 hours",
+                   slide: str | None = None) -> DataFrame:
+    """Per sensor and hour of reading time: normal readings and their maximum.
 
     Readings later than ``lateness`` behind the latest reading time seen are cut
     off by the watermark; a window is emitted once the watermark passes its end.
+    Without ``slide`` the windows are clock hours; with it (for example
+    ``"15 minutes"``) they are rolling one-hour windows starting every ``slide``.
     """
     timed = filter_normal(stream).withColumn("reading_time", parse_reading_time("timestamp"))
     timed = timed.where(F.col("reading_time").isNotNull() & F.col("sensor_id").isNotNull())
-    windowed = (timed.withColumn("event_time", wall_clock_instant("reading_time"))
-                .withColumn("hour_start", hour_start("reading_time"))
-                .withWatermark("event_time", lateness)
-                .groupBy(F.window("event_time", "1 hour"), "sensor_id", "hour_start")
+    timed = timed.withColumn("event_time", wall_clock_instant("reading_time"))
+    window = F.window("event_time", "1 hour", slide) if slide else F.window("event_time", "1 hour")
+    windowed = (timed.withWatermark("event_time", lateness)
+                .groupBy(window.alias("window"), "sensor_id")
                 .agg(F.count(F.lit(1)).alias("readings"), F.max("temperature").alias("max_c")))
     return windowed.select(
-        "sensor_id", "hour_start",
-        (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_end"),
+        "sensor_id",
+        instant_to_wall_clock("window.start").alias("hour_start"),
+        instant_to_wall_clock("window.end").alias("hour_end"),
         "readings", "max_c")
 
 

@@ -115,3 +115,20 @@ def test_staged_csv_in_original_form_reads_exact_doubles(spark, folder):
     assert rows["SENSOR_1"].temperature_f == 151.26800000000003
     assert rows["SENSOR_8"].timestamp == dt.datetime(2026, 4, 14, 9, 0, 4)
     assert {r.ds for r in rows.values()} == {dt.date(2026, 4, 13)}
+
+
+def test_rolling_windows_count_each_reading_per_overlapping_window(spark, folder):
+    raw = _raw(spark)
+    raw.write.parquet(f"{folder}/in")
+    got = run_until_caught_up(spark, hourly_windows(raw_reading_stream(spark, f"{folder}/in"),
+                                                    lateness="0 seconds", slide="30 minutes"),
+                              f"{folder}/out", f"{folder}/ck").collect()
+    from ovenbird.functions.timetext import parse_reading_time
+    rows = (raw.where("temperature < 100").withColumn("t", parse_reading_time("timestamp"))
+            .where("t IS NOT NULL").select("sensor_id", "t").collect())
+    assert got
+    for w in got:
+        assert (w.hour_end - w.hour_start) == dt.timedelta(hours=1)
+        expected = sum(1 for r in rows if r.sensor_id == w.sensor_id
+                       and w.hour_start <= r.t < w.hour_end)
+        assert w.readings == expected
