@@ -108,7 +108,7 @@ class PieceCodec:
         """
         keys = before * np.int64(len(self.pieces)) + token
         at = (keys * 0x9E3779B97F4A7C1 >> 30) & (PAIR_SLOTS - 1)
-        held = self.slots[at]
+        held = self.slots.take(at)
         missing = np.flatnonzero(held >> 1 != keys)
         if len(missing):
             new, back = np.unique(keys[missing], return_inverse=True)
@@ -160,14 +160,14 @@ class PieceCodec:
             before = last[end] if depth[low] else np.full(len(end), self.nothing, np.int32)
             node = np.where(before >= 0, np.int32(1), np.int32(0))  # no token ends within a character
             while True:
-                node = self.step[node * 256 + text[end]]
+                node = self.step.take(node * 256 + text.take(end))
                 alive = np.flatnonzero(node)
                 if not len(alive):
                     break
-                node, before, end = node[alive], before[alive], end[alive] + 1
-                token = self.token[node]
+                node, before, end = node.take(alive), before.take(alive), end.take(alive) + 1
+                token = self.token.take(node)
                 full = np.flatnonzero(token >= 0)
-                fits = full[self.may_follow(before[full], token[full])]
+                fits = full[self.may_follow(before.take(full), token.take(full))]
                 last[end[fits]] = token[fits]
         chosen = np.zeros(size + 1, bool)
         at = np.flatnonzero(begins[1:]) + 1  # the ends of words
