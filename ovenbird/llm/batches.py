@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+#: Bytes of text handed over at a time, so that a task's memory doesn't follow the length of its documents.
+SLICE_BYTES = 4 << 20
+
 TextFunction = Callable[[list[str]], Sequence[pa.Array]]
 
 
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch of about SLICE_BYTES each, of one row at least."""
+    rows = max(1, int(batch.num_rows * SLICE_BYTES / max(batch.nbytes, 1)))
+    for start in range(0, batch.num_rows, rows):
+        yield batch.slice(start, rows)
+
+
 def map_texts(
     docs: DataFrame, keep: Sequence[str], fields: Sequence[StructField], prepare: Callable[[], TextFunction], text: str = "text"
 ) -> DataFrame:
@@ -31,10 +42,20 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = None
-        for batch in batches:
-            if batch.num_rows:
+        for whole in batches:
+            for batch in slices(whole):
                 compute = compute or prepare()
                 results = compute(batch.column(inner).to_pylist())
                 yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *results], schema.names)
 
     return source.mapInArrow(run, schema)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps.
+
+    It does so when its objects for them are collected as garbage, which on a driver with
+    free memory may be long after the step. A job of several large steps calls this between them.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()

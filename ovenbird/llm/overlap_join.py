@@ -32,7 +32,7 @@ from ovenbird.session import work_folder
 #: Ratio of the largest to the smallest set size in a band; sets in a band are cut alike.
 BAND = 1.5
 #: Shingles of candidates that are searched together; a larger group is searched in pairs of blocks.
-BLOCK_SHINGLES = 4_000_000
+BLOCK_SHINGLES = 2_000_000
 #: How much dearer a binary search is held to be than a step of merging.
 PROBE_COST = 0.05
 

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from ovenbird.llm.batches import release_shuffles
 from ovenbird.llm.shingles import BYTE_CODES, mixed
 from ovenbird.session import work_folder
 
@@ -185,6 +186,8 @@ class SuffixLevels:
         self.scans.append(path)
         self.levels.append((1, [path]))
 
+        release_shuffles(self.spark)
+
     def repeats(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``start`` and ``number`` of starts of repeated strings, in all documents added."""
         found = self.spark.read.parquet(*self.scans)
@@ -193,7 +196,10 @@ class SuffixLevels:
         runs = unsure.groupBy("doc_id").agg(F.collect_list(F.struct("start", "number")).alias("runs"))
         strings = docs.join(runs, "doc_id").mapInArrow(_strings, "string long, doc_id long, start int, known boolean")
         rank = F.rank().over(Window.partitionBy("string").orderBy("doc_id", "start"))
-        return sure.union(strings.withColumn("rank", rank).where("rank > 1 OR known").select("doc_id", "start", F.lit(1)))
+        path = f"{self.folder}/repeats-{len(self.scans)}"
+        sure.union(strings.withColumn("rank", rank).where("rank > 1 OR known").select("doc_id", "start", F.lit(1))).write.parquet(path)
+        release_shuffles(self.spark)
+        return self.spark.read.parquet(path)
 
 
 RESULT = StructType([StructField(n, LongType()) for n in ("doc_id", "n_bytes", "n_removed", "n_spans")] + [StructField("kept", StringType()), StructField("kept_sha256", StringType())])
