@@ -198,7 +198,6 @@ class SuffixLevels:
         rank = F.rank().over(Window.partitionBy("string").orderBy("doc_id", "start"))
         path = f"{self.folder}/repeats-{len(self.scans)}"
         sure.union(strings.withColumn("rank", rank).where("rank > 1 OR known").select("doc_id", "start", F.lit(1))).write.parquet(path)
-        release_shuffles(self.spark)
         return self.spark.read.parquet(path)
 
 
@@ -242,7 +241,10 @@ def remove_repeats(docs: DataFrame, batches: int = 2) -> DataFrame:
     bounds = [-float("inf"), *sorted(set(cuts)), float("inf")]
     for low, high in zip(bounds, bounds[1:]):
         index.add(keyed.where((F.col("doc_id") > low) & (F.col("doc_id") <= high)))
-    runs = index.repeats(keyed).groupBy("doc_id").agg(F.collect_list(F.struct("start", "number")).alias("runs"))
+        release_shuffles(spark)
+    found = index.repeats(keyed)
+    release_shuffles(spark)
+    runs = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "number")).alias("runs"))
     whole = docs.select(F.col("doc_id").alias("own_id"), order.alias("doc_id"), text.alias("text"))
     return whole.join(runs, "doc_id", "left").mapInArrow(_without, RESULT)
 
