@@ -31,7 +31,7 @@ def field_count(clean_line: Column) -> Column:
 
 def split_fields(clean_line: Column) -> Column:
     """The five staged fields as a struct of strings (empty text gives NULL)."""
-    return F.from_csv(clean_line, _FIELDS_DDL, {"mode": "PERMISSIVE"})
+    return F.from_csv(clean_line, _FIELDS_DDL, {"mode": "PERMISSIVE", "escape": '"'})
 
 
 def typed_fields(fields: Column) -> dict[str, Column]:

@@ -20,8 +20,15 @@ _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))
 
 
 def parse_body(body: Column | str) -> Column:
-    """The body as VARIANT, NULL when it is not valid JSON."""
-    return F.try_parse_json(F.col(body) if isinstance(body, str) else body)
+    """The body as VARIANT, NULL when it is not exactly one JSON value.
+
+    The parser stops after the first value, so the body is read as the only element
+    of an array; anything after the value then shows as an error or a second element.
+    """
+    text = F.col(body) if isinstance(body, str) else body
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def is_object(variant: Column) -> Column:
@@ -43,6 +50,8 @@ def whole_number_field(variant: Column, name: str) -> Column:
     """The field as BIGINT when it is a whole number (see module notes), else NULL."""
     kind = _field_type(variant, name)
     text = F.try_variant_get(variant, f"$.{name}", "string")
-    acceptable = (kind == "STRING") | kind.rlike(_NUMBER_TYPES)
     integral = F.regexp_extract(text, r"^(-?\d+)", 1)
-    return F.when(acceptable & text.rlike(_WHOLE_TEXT), integral.try_cast("long"))
+    # A JSON number may be written with an exponent, such as 1e7.
+    number = text.try_cast("decimal(38,18)")
+    return (F.when((kind == "STRING") & text.rlike(_WHOLE_TEXT), integral.try_cast("long"))
+            .when(kind.rlike(_NUMBER_TYPES) & (number == F.floor(number)), number.try_cast("long")))

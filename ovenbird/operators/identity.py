@@ -5,8 +5,7 @@ task.  Instead each partition is ordered (globally by range partitioning when
 the exact order matters, locally otherwise), each row's position within its
 partition comes from ``monotonically_increasing_id`` and each partition's
 starting offset from a running total of partition sizes.  That offsets table has
-one row per partition (per group and partition in grouped mode), so broadcasting
-it is bounded by the partition count, not by the data.
+one row per partition, so broadcasting it is bounded by the partition count, not by the data.
 
 The ordered, tagged rows are checkpointed (reliably, under the session's
 checkpoint folder) before the sizes are counted, so the counts and the ids are
@@ -21,40 +20,29 @@ from pyspark.sql import functions as F
 from ovenbird.session import ensure_checkpoint_dir
 
 def with_identity(df: DataFrame, order_by: list[str] | None = None, start: int = 0,
-                  id_column: str = "id", partitions: int | None = None,
-                  group_order: list[str] | None = None) -> DataFrame:
+                  id_column: str = "id", partitions: int | None = None) -> DataFrame:
     """Add ``id_column`` = start + k for the k-th row (1-based) of a chosen order.
 
-    - ``order_by``: ids follow that exact order (rows tying on it get consecutive
-      ids in either order); the rows are range-partitioned on it first.
-    - ``group_order``: ids only have to rise with these (non-NULL) columns, for
-      example the run date; each partition is sorted locally and numbered, and
-      offsets are kept per (group, partition), so no shuffle of the rows is needed.
-    - neither: ids are dense in the rows' current order, again without a shuffle.
+    With ``order_by`` ids follow that exact order (rows tying on it get consecutive
+    ids in either order); the rows are range-partitioned on it first.  Without it ids
+    are dense in the rows' current order, without a shuffle.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    groups = list(group_order or [])
+    ensure_checkpoint_dir(df.sparkSession)
+    ordered = df
     if order_by:
-        groups = []
         ordered = (df.repartitionByRange(partitions, *order_by) if partitions
                    else df.repartitionByRange(*order_by)).sortWithinPartitions(*order_by)
-    elif groups:
-        ordered = df.sortWithinPartitions(*groups)
-    else:
-        ordered = df
     tagged = (ordered
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_mono", F.monotonically_increasing_id())
               .checkpoint(eager=True))
-    keys = groups + ["_part"]
-    sizes = tagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"),
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"),
                                       F.min("_mono").alias("_first"))
-    running = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*keys, "_first",
+    running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", "_first",
                            F.coalesce(F.sum("_rows").over(running), F.lit(0)).alias("_offset"))
     position = F.col("_mono") - F.col("_first")
-    return (tagged.join(F.broadcast(offsets), keys)
+    return (tagged.join(F.broadcast(offsets), "_part")
             .withColumn(id_column, (F.lit(int(start)).cast("long") + F.col("_offset") + position
                                     + F.lit(1)).cast("long"))
             .drop("_part", "_mono", "_offset", "_first"))

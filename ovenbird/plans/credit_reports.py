@@ -16,6 +16,7 @@ from ovenbird.operators.scoring import (formula_scorer, score_customers, score_w
                                         split_by_contract)
 from ovenbird.operators.validation import (coerce_requests, rejected_request_batches,
                                            require_rows, validate_replies, validate_requests)
+from ovenbird.session import work_folder
 from ovenbird.sources.tables import load_table, read_table, table_path
 
 DEFAULT_SEED = 42
@@ -224,7 +225,8 @@ def customer_key_conflicts_from_tables(spark, tables_dir):
 
 
 def score_customers_from_tables(spark, tables_dir, seed=DEFAULT_SEED):
-    scores, _ = score_pending(_customers(spark, tables_dir), seed)
+    scores, rejected = score_pending(_customers(spark, tables_dir), seed)
+    rejected.write.parquet(work_folder(spark, "rejected-customers"))
     return scores
 
 
@@ -264,7 +266,8 @@ def reply_reconciliation_from_tables(spark, tables_dir):
 
 
 def score_request_batch_from_tables(spark, tables_dir, seed=DEFAULT_SEED):
-    scores, _ = score_request_batches(load_table(spark, tables_dir, "score_requests"), seed)
+    scores, rejected = score_request_batches(load_table(spark, tables_dir, "score_requests"), seed)
+    rejected.write.parquet(work_folder(spark, "rejected-batches"))
     return scores
 
 

@@ -5,8 +5,8 @@ The daily job follows the original three steps for one run date:
 1. ensure the warehouse table exists;
 2. keep the run date's normal readings (temperature present and below 100 °C),
    add Fahrenheit and stage them as CSV with a header under ``ds=<date>``;
-3. read the staged CSV back, narrow to the warehouse types, give each row an id
-   above the current maximum and a load time, and append in one job.
+3. narrow the same readings to the warehouse types, give each an id above the
+   current maximum and a load time, and append in one job.
 
 Normal rows that cannot be loaded (unparseable time, sensor id over 50
 characters) go to a quarantine folder instead of failing the load.  Loading the
@@ -20,10 +20,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenbird.functions.temperature import fahrenheit, is_normal, to_float
-from ovenbird.functions.timetext import READING_TIME_FORMAT, parse_reading_time
+from ovenbird.functions.temperature import fahrenheit, to_float
 from ovenbird.operators.identity import next_id_after, with_identity
-from ovenbird.operators.readings import (filter_normal, unloadable_normal, with_reading_time)
+from ovenbird.operators.readings import (RECORD_KEY, filter_normal, loadable, unloadable_normal,
+                                         with_reading_time)
 from ovenbird.operators.staged import audit_staged_files, parse_staged_lines
 from ovenbird.plans.sensor_reports import latest_run_date
 from ovenbird.schemas import (SENSOR_ID_MAX_CHARS, SENSOR_READINGS, STAGED_COLUMNS,
@@ -52,12 +52,10 @@ def staged_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return staged, bad_time
 
 
-def dates_without_staged_rows(raw: DataFrame) -> list[str]:
-    """Run dates of ``raw`` that keep no staged row (one aggregate, one row per date)."""
-    keeps = is_normal("temperature") & F.coalesce(
-        parse_reading_time("timestamp").isNotNull(), F.lit(False))
-    per_date = raw.groupBy("ds").agg(F.max(keeps).alias("keeps"))
-    return sorted(r.ds.isoformat() for r in per_date.where(~F.col("keeps")).collect())
+def dates_without_staged_rows(raw: DataFrame, staged: DataFrame) -> list[str]:
+    """Run dates of ``raw`` that keep no row in ``staged`` (at most one row per date is read)."""
+    missing = raw.select("ds").distinct().join(staged.select("ds").distinct(), "ds", "left_anti")
+    return sorted(r.ds.isoformat() for r in missing.where("ds IS NOT NULL").collect())
 
 
 def stage_dates(staged: DataFrame, root: str, empty_dates: list[str]) -> None:
@@ -76,47 +74,73 @@ def stage_dates(staged: DataFrame, root: str, empty_dates: list[str]) -> None:
         empty.write.mode("overwrite").options(**STAGED_CSV_OPTIONS).csv(date_folder(root, ds))
 
 
-def warehouse_batch(staged: DataFrame, start_id: int, loaded_at: datetime,
-                    group_order: list[str] | None = None) -> DataFrame:
-    """Staged rows as warehouse rows with ids start_id + 1, ... and created_at = loaded_at.
+def _start_id(spark: SparkSession, warehouse: str, after_id: int) -> int:
+    return max(after_id, next_id_after(spark.read.parquet(warehouse)))
 
-    With ``group_order`` (for example ``["ds"]``) ids rise with those columns.
-    """
+
+def _with_load_time(rows: DataFrame, loaded_at: datetime) -> DataFrame:
+    return conform(rows, SENSOR_READINGS,
+                   defaults={"created_at": F.lit(loaded_at).cast("timestamp")})
+
+
+def warehouse_batch(staged: DataFrame, start_id: int, loaded_at: datetime) -> DataFrame:
+    """Staged rows as warehouse rows with ids start_id + 1, ... and created_at = loaded_at."""
     shaped = staged.select("sensor_id", "timestamp",
                            to_float("temperature").alias("temperature_c"),
-                           to_float("temperature_f").alias("temperature_f"),
-                           *(group_order or []))
-    with_ids = with_identity(shaped, group_order=group_order, start=start_id)
-    return conform(with_ids, SENSOR_READINGS,
-                   defaults={"created_at": F.lit(loaded_at).cast("timestamp")},
-                   max_chars={"sensor_id": SENSOR_ID_MAX_CHARS})
+                           to_float("temperature_f").alias("temperature_f"))
+    return _with_load_time(with_identity(shaped, start=start_id), loaded_at)
 
 
-def _loadable_staged(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_long_ids(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Staged readings whose sensor id fits the warehouse column, and the others with a reason."""
     too_long = F.coalesce(F.length("sensor_id") > SENSOR_ID_MAX_CHARS, F.lit(False))
     return staged.where(~too_long), staged.where(too_long).withColumn(
         "reason", F.lit("long_sensor_id"))
 
 
+def _numbered(raw: DataFrame, start: int) -> DataFrame:
+    """Loadable readings with ids in order of run date, file and position.
+
+    One range shuffle, checkpointed, serves the ids, the staged files and the append.
+    """
+    kept = loadable(raw).select(*RECORD_KEY, "ds", "sensor_id", "reading_time", "temperature",
+                                "status")
+    return with_identity(kept, ["ds", *RECORD_KEY], start=start)
+
+
+def _as_staged(numbered: DataFrame) -> DataFrame:
+    return numbered.select("sensor_id", F.col("reading_time").alias("timestamp"), "temperature",
+                           "status", fahrenheit("temperature").alias("temperature_f"), "ds")
+
+
+def _as_warehouse(numbered: DataFrame, loaded_at: datetime) -> DataFrame:
+    """Warehouse rows taken from the readings themselves, so their text is exactly as delivered."""
+    rows = numbered.select("id", "sensor_id", F.col("reading_time").alias("timestamp"),
+                           to_float("temperature").alias("temperature_c"),
+                           to_float(fahrenheit("temperature")).alias("temperature_f"))
+    return _with_load_time(rows, loaded_at)
+
+
 def run_sensor_etl_daily(spark: SparkSession, raw: DataFrame, warehouse: str, staged_root: str,
-                         quarantine_root: str, ds: str, loaded_at: datetime) -> DataFrame:
-    """Run the ETL for run date ``ds``; returns the rows appended to ``warehouse``."""
+                         quarantine_root: str, ds: str, loaded_at: datetime,
+                         after_id: int = 0) -> DataFrame:
+    """Run the ETL for run date ``ds``; returns the rows appended to ``warehouse``.
+
+    Ids follow the table's largest one, or ``after_id`` where that is larger.
+    """
     ensure_table(spark, warehouse, SENSOR_READINGS)
     day = raw.where(F.col("ds") == F.lit(ds).cast("date"))
-    staged, _ = staged_rows(day)
-    write_staged(staged.drop("ds"), staged_root, ds, options=STAGED_CSV_OPTIONS)
+    numbered = _numbered(day, _start_id(spark, warehouse, after_id))
+    write_staged(_as_staged(numbered).drop("ds"), staged_root, ds, options=STAGED_CSV_OPTIONS)
     unloadable_normal(day).write.mode("overwrite").parquet(date_folder(quarantine_root, ds))
-    back = read_staged(spark, date_folder(staged_root, ds))
-    loadable, _ = _loadable_staged(back)
-    start = next_id_after(spark.read.parquet(warehouse))
-    batch = warehouse_batch(loadable, start, loaded_at)
+    batch = _as_warehouse(numbered, loaded_at)
     append_rows(batch, warehouse)
     return batch
 
 
 def run_sensor_etl_backfill(spark: SparkSession, raw: DataFrame, warehouse: str,
                             staged_root: str, quarantine_root: str,
-                            loaded_at: datetime) -> DataFrame:
+                            loaded_at: datetime, after_id: int = 0) -> DataFrame:
     """Run the daily ETL for every run date in ``raw``, in one distributed pass.
 
     Every date is staged (header-only when it keeps no row); all loadable rows are
@@ -125,14 +149,11 @@ def run_sensor_etl_backfill(spark: SparkSession, raw: DataFrame, warehouse: str,
     or none.  Returns the appended rows.
     """
     ensure_table(spark, warehouse, SENSOR_READINGS)
-    staged, _ = staged_rows(raw)
-    stage_dates(staged, staged_root, dates_without_staged_rows(raw))
+    numbered = _numbered(raw, _start_id(spark, warehouse, after_id))
+    stage_dates(_as_staged(numbered), staged_root, dates_without_staged_rows(raw, numbered))
     (raw.transform(unloadable_normal).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("ds").parquet(quarantine_root))
-    back = read_staged(spark, staged_root)
-    loadable, _ = _loadable_staged(back)
-    start = next_id_after(spark.read.parquet(warehouse))
-    batch = warehouse_batch(loadable, start, loaded_at, group_order=["ds"])
+    batch = _as_warehouse(numbered, loaded_at)
     append_rows(batch, warehouse)
     return batch
 
@@ -157,24 +178,24 @@ def transform_stage(spark: SparkSession, landing_root: str, staged_root: str,
     """
     landed = read_landed(spark, landing_root)
     staged, bad_time = staged_rows(landed)
-    stage_dates(staged, staged_root, dates_without_staged_rows(landed))
+    stage_dates(staged, staged_root, dates_without_staged_rows(landed, staged))
     bad_time.write.mode("overwrite").parquet(quarantine_root)
     return read_staged(spark, staged_root)
 
 
 def load_staged_lines(spark: SparkSession, lines: DataFrame, warehouse: str,
-                      quarantine_root: str, loaded_at: datetime) -> DataFrame:
+                      quarantine_root: str, loaded_at: datetime, after_id: int = 0) -> DataFrame:
     """Load staged CSV lines into the warehouse; returns the appended rows.
 
+    Every valid line is loaded, with its sensor id as given, however long.
+
     Invalid lines are quarantined with file and line number; staged temperatures
     are narrowed as they are (not recomputed); status is dropped.  Errors raise.
     """
     ensure_table(spark, warehouse, SENSOR_READINGS)
     rows, quarantine = parse_staged_lines(lines)
     quarantine.write.mode("overwrite").parquet(quarantine_root)
-    loadable, _ = _loadable_staged(rows)
-    start = next_id_after(spark.read.parquet(warehouse))
-    batch = warehouse_batch(loadable, start, loaded_at)
+    batch = warehouse_batch(rows, _start_id(spark, warehouse, after_id), loaded_at)
     append_rows(batch, warehouse)
     return batch
 
@@ -201,7 +222,8 @@ def json_scan_from_tables(spark, tables_dir):
     raw = load_table(spark, tables_dir, "raw_readings")
     landing = work_folder(spark, "landed")
     write_landed(raw, landing)
-    records, _ = scan_landed(spark, landing)
+    records, bad_time = scan_landed(spark, landing)
+    bad_time.write.parquet(work_folder(spark, "bad-times"))
     return records
 
 
@@ -220,12 +242,14 @@ def csv_sink_from_tables(spark, tables_dir, ds=None):
     raw = load_table(spark, tables_dir, "raw_readings")
     ds = ds or latest_run_date(raw)
     staged, _ = staged_rows(raw.where(F.col("ds") == F.lit(ds).cast("date")))
-    folder = write_staged(staged.drop("ds"), work_folder(spark, "staged"), ds)
-    return read_staged(spark, folder).select(*STAGED_COLUMNS)
+    root = work_folder(spark, "staged")
+    write_staged(staged.drop("ds"), root, ds)
+    return read_staged(spark, root).select(*STAGED_COLUMNS)
 
 
 def csv_scan_from_tables(spark, tables_dir):
-    rows, _ = parse_staged_lines(load_table(spark, tables_dir, "staged_lines"))
+    rows, quarantine = parse_staged_lines(load_table(spark, tables_dir, "staged_lines"))
+    quarantine.write.parquet(work_folder(spark, "bad-lines"))
     return rows
 
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from ovenbird.functions.temperature import NORMAL_LIMIT_C, fahrenheit, is_anomaly, is_missing
 from ovenbird.functions.timetext import (format_reading_time, hour_start, parse_reading_time,
                                          run_date_digits, run_date_from_file_name, utc_date)
-from ovenbird.operators.readings import (distinct_records, filter_anomalies, filter_normal,
-                                         loadable, to_warehouse_rows, with_quarantine_reason,
+from ovenbird.operators.readings import (RECORD_KEY, distinct_records, filter_anomalies,
+                                         filter_normal, loadable, to_warehouse_rows, with_quarantine_reason,
                                          with_reading_time)
 from ovenbird.schemas import SENSOR_ID_MAX_CHARS
 from ovenbird.sources.tables import load_table
@@ -183,7 +183,8 @@ def sensor_status_mix(raw: DataFrame) -> DataFrame:
 # -- per-sensor aggregates --------------------------------------------------------
 
 def _normal_timed_records(raw: DataFrame, limit: float) -> DataFrame:
-    recs = with_reading_time(distinct_records(filter_normal(raw, limit)))
+    narrow = filter_normal(raw, limit).select(*RECORD_KEY, "sensor_id", "timestamp", "temperature")
+    recs = with_reading_time(distinct_records(narrow))
     return recs.where(F.col("sensor_id").isNotNull() & F.col("reading_time").isNotNull())
 
 
@@ -210,8 +211,8 @@ def sensor_hourly_stats(raw: DataFrame, limit: float = NORMAL_LIMIT_C) -> DataFr
 
 def sensor_anomaly_rate(raw: DataFrame, limit: float = NORMAL_LIMIT_C) -> DataFrame:
     """Per sensor: readings with a present temperature, anomalies and their share."""
-    recs = distinct_records(raw.where(F.col("sensor_id").isNotNull()
-                                      & ~is_missing(F.col("temperature"))))
+    present = raw.where(F.col("sensor_id").isNotNull() & ~is_missing(F.col("temperature")))
+    recs = distinct_records(present.select(*RECORD_KEY, "sensor_id", "temperature"))
     anomaly = F.when(F.col("temperature") >= F.lit(float(limit)), 1).otherwise(0)
     return (recs.groupBy("sensor_id")
             .agg(F.count(F.lit(1)).alias("readings"), F.sum(anomaly).cast("long").alias("anomalies"))
@@ -241,7 +242,8 @@ def sensor_temperature_quantiles_approx(raw: DataFrame, limit: float = NORMAL_LI
     ``percentile_approx`` returns values that occur in the data; with accuracy
     10000 its rank error is at most n/10000, well inside 1% of n.
     """
-    recs = distinct_records(filter_normal(raw, limit).where(F.col("sensor_id").isNotNull()))
+    known = filter_normal(raw, limit).where(F.col("sensor_id").isNotNull())
+    recs = distinct_records(known.select(*RECORD_KEY, "sensor_id", "temperature"))
     q = F.percentile_approx("temperature", [0.5, 0.95], accuracy)
     return (recs.groupBy("sensor_id")
             .agg(F.count(F.lit(1)).alias("readings"), q.alias("q"))

@@ -35,15 +35,18 @@ def date_folder(root: str, ds: str) -> str:
     return f"{root.rstrip('/')}/ds={ds}"
 
 
-def write_landed(readings: DataFrame, root: str) -> None:
+def write_landed(readings: DataFrame, root: str, replace: bool = True) -> None:
     """Land raw readings as JSON Lines per run date, replacing only the dates present.
 
+    Without ``replace`` the files are added to those dates instead.
+
     ``readings`` needs ``ds``, ``file_name``, ``record_no`` and the four record
-    fields.  Rows are written from their current partitions (no shuffle); each
-    task writes one file per run date it holds.
+    fields.  Rows are dealt out by ranges of run date and file, so there are about
+    as many files as tasks and run dates together.
     """
     (readings.select(*[f.name for f in LANDED_FIELDS.fields], "ds")
-     .write.mode("overwrite")
+     .repartitionByRange("ds", "file_name", "record_no")
+     .write.mode("overwrite" if replace else "append")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("ds")
      .json(root))
@@ -64,11 +67,13 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
            .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
            .option("basePath", root)
            .json(root))
+    # A filter, so that the check is made whichever columns are read. Spark can't read the
+    # column of malformed records by itself, hence the mention of another one.
     failure = F.raise_error(F.concat(F.lit("malformed landed record (not a JSON object) in "),
-                                     F.col("_metadata.file_path")))
-    checked = F.when(F.col(CORRUPT_COLUMN).isNotNull(), failure).otherwise(F.col("sensor_id"))
+                                     F.col("_metadata.file_path"), F.coalesce("sensor_id", F.lit(""))))
+    sound = F.when(F.col(CORRUPT_COLUMN).isNotNull(), failure.cast("boolean")).otherwise(F.lit(True))
     file_name = F.coalesce(F.col("file_name"), F.col("_metadata.file_name"))
-    return raw.select(checked.alias("sensor_id"), "timestamp", "temperature", "status",
+    return raw.where(sound).select("sensor_id", "timestamp", "temperature", "status",
                       "ds", file_name.alias("file_name"), "record_no")
 
 
@@ -94,6 +99,11 @@ STAGED_CSV_OPTIONS = {
     # Text is written unchanged: the writer would otherwise trim spaces.
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # A quote inside a quoted field is doubled, and a backslash is an ordinary character.
+    "escape": '"',
+    # Fields may hold line breaks, so a file is read by one task; its size is bounded on writing.
+    "multiLine": "true",
+    "maxRecordsPerFile": "1000000",
 }
 
 
@@ -115,9 +125,8 @@ def read_staged(spark: SparkSession, root: str) -> DataFrame:
     """Staged CSV rows with the staged schema plus ``ds`` from the date folder."""
     schema = T.StructType(STAGED_READING.fields + [T.StructField("ds", T.DateType())])
     return (spark.read.schema(schema)
-            .option("header", True)
+            .options(**STAGED_CSV_OPTIONS)
             .option("enforceSchema", False)
             .option("mode", "FAILFAST")
-            .option("timestampNTZFormat", READING_TIME_FORMAT)
             .option("basePath", root)
             .csv(root))

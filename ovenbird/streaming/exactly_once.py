@@ -4,7 +4,7 @@ A micro-batch may run again after a failure.  Each epoch is therefore written
 first to its own staging folder (once: an existing, complete staging folder is
 reused, ids included), its data files are then moved into the table one by one
 (a file already moved is skipped), and finally a marker records the epoch as
-done together with the last id it used.  Replaying an epoch at any point
+done.  Replaying an epoch at any point
 converges to the same table with each row once.
 """
 
@@ -22,52 +22,23 @@ def _done_dir(state: str) -> str:
     return f"{state}/done"
 
 
-def _marker_last_id(spark: SparkSession, state: str, epoch_id: int) -> int | None:
-    """The last id recorded by ``epoch_id``'s marker, or None when it has none.
-
-    Looks up that one marker by name, so the cost does not grow with the number
-    of epochs a long-running stream has committed.
-    """
-    fs, _ = _fs_path(spark, state)
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{_done_dir(state)}/epoch={epoch_id}-last_id=*")
-    found = fs.globStatus(pattern)
-    if not found:
-        return None
-    return int(str(found[0].getPath().getName()).split("last_id=")[1])
-
-
-def last_committed_id(spark: SparkSession, state: str, table: str, epoch_id: int) -> int:
-    """The last id used before ``epoch_id``: the previous epoch's marker, else the
-    latest marker of any earlier epoch, else the table's largest id."""
-    previous = _marker_last_id(spark, state, epoch_id - 1)
-    if previous is not None:
-        return previous
-    marks = [n for n in list_names(spark, _done_dir(state)) if "-last_id=" in n]
-    earlier = [n for n in marks if int(n.split("-")[0].split("=")[1]) < epoch_id]
-    if earlier:
-        latest = max(earlier, key=lambda n: int(n.split("-")[0].split("=")[1]))
-        return int(latest.split("last_id=")[1])
-    return next_id_after(spark.read.parquet(table))
-
-
 def append_epoch(batch: DataFrame, epoch_id: int, table: str, state: str,
-                 make_rows: Callable[[DataFrame, int], DataFrame]) -> None:
+                 make_rows: Callable[[DataFrame, int], DataFrame], after_id: int = 0) -> None:
     """Append ``make_rows(batch, start_id)`` to ``table`` exactly once for ``epoch_id``.
 
-    ``make_rows`` must return rows with ids start_id + 1, ...; the largest id of
-    the appended rows is remembered for the next epoch.
+    ``make_rows`` must return rows with ids start_id + 1, ...  The start is the table's
+    largest id (or ``after_id`` where that is larger) when the epoch is first staged, so
+    other jobs may append between epochs.  An epoch that was interrupted has to be run
+    again before another job appends, as its ids are settled already.
     """
     spark = batch.sparkSession
-    if _marker_last_id(spark, state, epoch_id) is not None:
+    marker = f"{_done_dir(state)}/epoch={epoch_id}"
+    if path_exists(spark, marker):
         return
     staging = f"{state}/staging/epoch={epoch_id}"
     if not path_exists(spark, f"{staging}/_SUCCESS"):
-        start = last_committed_id(spark, state, table, epoch_id)
+        start = max(after_id, next_id_after(spark.read.parquet(table)))
         make_rows(batch, start).write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    top = staged.agg({"id": "max"}).first()[0]
-    last = int(top) if top is not None else last_committed_id(spark, state, table, epoch_id)
     fs, _ = _fs_path(spark, table)
     jvm = spark.sparkContext._jvm
     for name in list_names(spark, staging):
@@ -76,4 +47,4 @@ def append_epoch(batch: DataFrame, epoch_id: int, table: str, state: str,
             dst = jvm.org.apache.hadoop.fs.Path(f"{table}/{name}")
             if not fs.exists(dst) and not fs.rename(src, dst):
                 raise OSError(f"could not move {name} into {table}")
-    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(f"{_done_dir(state)}/epoch={epoch_id}-last_id={last}"))
+    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(marker))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ovenbird.operators.staged import number_lines, parse_staged_lines
-from ovenbird.plans.sensor_jobs import _loadable_staged, staged_rows, warehouse_batch
+from ovenbird.plans.sensor_jobs import split_long_ids, staged_rows, warehouse_batch
 from ovenbird.schemas import SENSOR_READINGS, STAGED_COLUMNS
 from ovenbird.sources.files import STAGED_CSV_OPTIONS
 from ovenbird.sources.tables import ensure_table
@@ -46,16 +46,18 @@ def stage_new(spark: SparkSession, landing_root: str, staged_root: str, checkpoi
 
 def load_new(spark: SparkSession, staged_root: str, warehouse: str, checkpoint: str,
              loaded_at: datetime, available_now: bool = True,
-             max_files: int | None = None) -> StreamingQuery:
-    """Start loading newly staged CSV files into ``warehouse``, each exactly once."""
-    ensure_table(spark, warehouse, SENSOR_READINGS)
+             max_files: int | None = None, after_id: int = 0) -> StreamingQuery:
+    """Start loading newly staged CSV files into ``warehouse``, each exactly once.
 
-    def make_rows(batch: DataFrame, start: int) -> DataFrame:
-        loadable, _ = _loadable_staged(batch)
-        return warehouse_batch(loadable, start, loaded_at)
+    Readings whose sensor id doesn't fit the warehouse column go to ``<checkpoint>/quarantine``.
+    """
+    ensure_table(spark, warehouse, SENSOR_READINGS)
 
     def load_epoch(batch: DataFrame, epoch_id: int) -> None:
-        append_epoch(batch, epoch_id, warehouse, f"{checkpoint}/appends", make_rows)
+        fitting, too_long = split_long_ids(batch)
+        too_long.write.mode("overwrite").parquet(f"{checkpoint}/quarantine/epoch={epoch_id}")
+        append_epoch(fitting, epoch_id, warehouse, f"{checkpoint}/appends",
+                     lambda rows, start: warehouse_batch(rows, start, loaded_at), after_id)
 
     writer = (staged_csv_stream(spark, staged_root, max_files).writeStream
               .foreachBatch(load_epoch).option("checkpointLocation", f"{checkpoint}/stream"))
@@ -64,7 +66,7 @@ def load_new(spark: SparkSession, staged_root: str, warehouse: str, checkpoint:
 
 def load_staged_text(spark: SparkSession, root: str, warehouse: str, checkpoint: str,
                      quarantine: str, loaded_at: datetime, available_now: bool = True,
-                     max_files: int | None = None) -> StreamingQuery:
+                     max_files: int | None = None, after_id: int = 0) -> StreamingQuery:
     """Start loading staged CSV files kept as text (``ds=/file_name=/``) as they appear.
 
     Lines are validated as in the batch loader; invalid lines go to
@@ -79,11 +81,8 @@ def load_staged_text(spark: SparkSession, root: str, warehouse: str, checkpoint:
         rows, bad = parse_staged_lines(as_lines(batch))
         bad.write.mode("overwrite").parquet(f"{quarantine}/epoch={epoch_id}")
 
-        def make_rows(_: DataFrame, start: int) -> DataFrame:
-            loadable, _long = _loadable_staged(rows)
-            return warehouse_batch(loadable, start, loaded_at)
-
-        append_epoch(batch, epoch_id, warehouse, f"{checkpoint}/appends", make_rows)
+        append_epoch(rows, epoch_id, warehouse, f"{checkpoint}/appends",
+                     lambda valid, start: warehouse_batch(valid, start, loaded_at), after_id)
 
     writer = (staged_text_stream(spark, root, max_files).writeStream
               .foreachBatch(load_epoch).option("checkpointLocation", f"{checkpoint}/stream"))

@@ -10,18 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ovenbird.functions.temperature import fahrenheit
 from ovenbird.functions.timetext import (instant_to_wall_clock, parse_reading_time,
                                          wall_clock_instant)
-from ovenbird.operators.readings import RECORD_KEY, filter_anomalies, filter_normal
+from ovenbird.operators.readings import (RECORD_KEY, distinct_records, filter_anomalies,
+                                         filter_normal)
 from ovenbird.session import work_folder
-from ovenbird.streaming.sources import raw_reading_stream
-
-# Copies of a record arrive together (same file, same arrival time); dedup state
-# for a record is kept this long past its arrival before it is dropped.
-ALERT_DEDUP_WINDOW = "1 hour"
-
+from ovenbird.sources.tables import path_exists
+from ovenbird.streaming.sources import raw_reading_stream, table_files
 
 def normal_rows(stream: DataFrame) -> DataFrame:
     """Each normal raw record (repeats kept) with Fahrenheit; status is not consulted."""
@@ -32,17 +30,36 @@ def normal_rows(stream: DataFrame) -> DataFrame:
         fahrenheit("temperature").alias("temperature_f"))
 
 
-def anomaly_alerts(stream: DataFrame, dedup_window: str = ALERT_DEDUP_WINDOW) -> DataFrame:
-    """One alert per anomalous record, even when the record is delivered twice.
+def anomaly_alerts(readings: DataFrame) -> DataFrame:
+    """One alert per anomalous record, even when the record is delivered twice (copies are equal)."""
+    return distinct_records(filter_anomalies(readings).select(
+        "file_name", "record_no", "ds", "arrived_at", "sensor_id",
+        parse_reading_time("timestamp").alias("reading_time"), "temperature"))
+
+
+def start_alerts(stream: DataFrame, output: str, checkpoint: str,
+                 available_now: bool = True) -> StreamingQuery:
+    """Write the alerts of raw readings to ``output``, each record's once.
 
-    De-duplication state is keyed by (file_name, record_no) and bounded by a
-    watermark on arrival time, so it does not grow with the whole history.
+    Every micro-batch leaves out what earlier ones have written for its run dates, and
+    replaces its own folder when it is run again.  So alerts depend neither on the order
+    in which files arrive nor on restarts, and no state is kept in memory.
     """
-    alerts = filter_anomalies(stream).select(
-        "file_name", "record_no", "ds", "arrived_at", "sensor_id",
-        parse_reading_time("timestamp").alias("reading_time"), "temperature")
-    return (alerts.withWatermark("arrived_at", dedup_window)
-            .dropDuplicatesWithinWatermark(RECORD_KEY))
+    def write_epoch(batch: DataFrame, epoch_id: int) -> None:
+        spark, alerts = batch.sparkSession, anomaly_alerts(batch)
+        if path_exists(spark, output):
+            written = read_alerts(spark, output, alerts.schema).where(F.col("epoch") != epoch_id)
+            alerts = alerts.join(written, ["ds", *RECORD_KEY], "left_anti").select(alerts.columns)
+        alerts.write.mode("overwrite").parquet(f"{output}/epoch={epoch_id}")
+
+    writer = stream.writeStream.foreachBatch(write_epoch).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now
+            else writer.trigger(processingTime="1 minute")).start()
+
+
+def read_alerts(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
+    """All alerts written so far, with the ``epoch`` that wrote them."""
+    return spark.read.schema(StructType([*schema.fields, StructField("epoch", LongType())])).parquet(output)
 
 
 def hourly_windows(stream: DataFrame, lateness: str = "2 hours",
@@ -50,16 +67,19 @@ def hourly_windows(stream: DataFrame, lateness: str = "2 hours",
     """Per sensor and hour of reading time: normal readings and their maximum.
 
     Readings later than ``lateness`` behind the latest reading time seen are cut
-    off by the watermark; a window is emitted once the watermark passes its end.
+    off by the watermark; a window is emitted once the watermark passes its end, so
+    windows that end within ``lateness`` of the latest reading time stay open until
+    later readings arrive.  A record delivered twice counts once.
     Without ``slide`` the windows are clock hours; with it (for example
     ``"15 minutes"``) they are rolling one-hour windows starting every ``slide``.
     """
     timed = filter_normal(stream).withColumn("reading_time", parse_reading_time("timestamp"))
     timed = timed.where(F.col("reading_time").isNotNull() & F.col("sensor_id").isNotNull())
     timed = timed.withColumn("event_time", wall_clock_instant("reading_time"))
+    once = (timed.select(*RECORD_KEY, "event_time", "sensor_id", "temperature")
+            .withWatermark("event_time", lateness).dropDuplicates([*RECORD_KEY, "event_time"]))
     window = F.window("event_time", "1 hour", slide) if slide else F.window("event_time", "1 hour")
-    windowed = (timed.withWatermark("event_time", lateness)
-                .groupBy(window.alias("window"), "sensor_id")
+    windowed = (once.groupBy(window.alias("window"), "sensor_id")
                 .agg(F.count(F.lit(1)).alias("readings"), F.max("temperature").alias("max_c")))
     return windowed.select(
         "sensor_id",
@@ -88,7 +108,7 @@ def run_until_caught_up(spark: SparkSession, df: DataFrame, output: str,
 # -- (spark, tables_dir) entry points: the raw_readings table file is the stream's source
 
 def _raw_stream(spark, tables_dir):
-    return raw_reading_stream(spark, tables_dir, pattern="raw_readings.parquet")
+    return raw_reading_stream(spark, table_files(tables_dir, "raw_readings"))
 
 
 def sensor_stream_normal_from_tables(spark, tables_dir):
@@ -98,12 +118,13 @@ def sensor_stream_normal_from_tables(spark, tables_dir):
 
 
 def anomaly_alert_stream_from_tables(spark, tables_dir):
-    return run_until_caught_up(spark, anomaly_alerts(_raw_stream(spark, tables_dir)),
-                               work_folder(spark, "alerts"),
-                               work_folder(spark, "alerts-checkpoint"))
+    stream, output = _raw_stream(spark, tables_dir), work_folder(spark, "alerts")
+    start_alerts(stream, output, work_folder(spark, "alerts-checkpoint")).awaitTermination()
+    return read_alerts(spark, output, anomaly_alerts(stream).schema).drop("epoch")
 
 
 def sensor_hourly_window_stream_from_tables(spark, tables_dir):
-    return run_until_caught_up(spark, hourly_windows(_raw_stream(spark, tables_dir)),
+    return run_until_caught_up(spark, hourly_windows(_raw_stream(spark, tables_dir),
+                                                      slide="15 minutes"),
                                work_folder(spark, "hourly"),
                                work_folder(spark, "hourly-checkpoint"))

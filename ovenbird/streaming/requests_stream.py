@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ovenbird.plans.credit_reports import DEFAULT_SEED, score_request_batches
 from ovenbird.session import work_folder
-from ovenbird.streaming.sources import request_stream
+from ovenbird.streaming.sources import request_stream, table_files
 
 SCORE_COLUMNS = ["request_id", "batch_id", "user_id", "credit_score", "grade"]
 
@@ -46,7 +46,7 @@ def run_request_scoring(spark: SparkSession, requests: DataFrame, output: str, r
 
 def score_request_stream_from_tables(spark, tables_dir, seed=DEFAULT_SEED):
     """Score the score_requests table file as a stream until caught up."""
-    requests = request_stream(spark, tables_dir, pattern="score_requests.parquet")
+    requests = request_stream(spark, table_files(tables_dir, "score_requests"))
     return run_request_scoring(spark, requests, work_folder(spark, "scores"),
                                work_folder(spark, "rejected-batches"),
                                work_folder(spark, "scores-checkpoint"), seed)

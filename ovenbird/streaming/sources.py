@@ -37,6 +37,11 @@ def parquet_stream(spark: SparkSession, folder: str, schema: T.StructType,
     return _reader(spark, pattern, max_files).schema(schema).parquet(folder)
 
 
+def table_files(tables_dir: str, table: str) -> str:
+    """A pattern for one table's path that a stream can open, be it a single file or a folder of files."""
+    return f"{tables_dir.rstrip('/')}/{table}.parque[t]"
+
+
 def raw_reading_stream(spark: SparkSession, folder: str, pattern: str | None = None,
                        max_files: int | None = None) -> DataFrame:
     """Raw readings arriving as Parquet files."""

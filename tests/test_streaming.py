@@ -13,7 +13,7 @@ from ovenbird.sources.files import write_landed
 from ovenbird.sources.tables import ensure_table
 from ovenbird.streaming import incremental
 from ovenbird.streaming.exactly_once import append_epoch
-from ovenbird.streaming.readings_stream import (anomaly_alerts, normal_rows, run_until_caught_up)
+from ovenbird.streaming.readings_stream import normal_rows, run_until_caught_up, start_alerts
 from ovenbird.streaming.requests_stream import run_request_scoring
 from ovenbird.streaming.sources import raw_reading_stream, request_stream
 
@@ -38,8 +38,8 @@ def test_normal_and_alert_streams_survive_restart(spark, folder):
         wave.write.mode("append").parquet(source)
         run_until_caught_up(spark, normal_rows(raw_reading_stream(spark, source)), out,
                             f"{folder}/ck-out")
-        run_until_caught_up(spark, anomaly_alerts(raw_reading_stream(spark, source)), alerts,
-                            f"{folder}/ck-alerts")
+        start_alerts(raw_reading_stream(spark, source), alerts,
+                     f"{folder}/ck-alerts").awaitTermination()
     # A run with no new files writes nothing.
     got = run_until_caught_up(spark, normal_rows(raw_reading_stream(spark, source)), out,
                               f"{folder}/ck-out")
