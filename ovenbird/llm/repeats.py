@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -149,6 +149,9 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (hashes.view(np.int64), doc, start.astype(np.int32), known)], ["string", "doc_id", "start", "known"])
 
 
+FOUND = ("doc_id", "start", "number", "new", "first", "several")
+
+
 class SuffixLevels:
     """The index: levels of suffix tables in a folder, and what its scans have found."""
 
@@ -169,8 +172,11 @@ class SuffixLevels:
             rows.repartition("head").sortWithinPartitions("head").write.parquet(path)
             self.levels.append((2 * size, [path]))
 
-    def add(self, docs: DataFrame) -> None:
-        """Scan a batch against the index and make it a level; its documents come after all earlier ones."""
+    def add(self, docs: DataFrame, last: bool = False) -> None:
+        """Scan a batch against the index and make it a level; its documents come after all earlier ones.
+
+        After the ``last`` batch nothing is scanned any more, so only what it found is stored.
+        """
         self._merge()
         entries = docs.mapInArrow(_entries, ENTRY).withColumn("new", F.lit(True))
         for _, paths in self.levels:
@@ -182,15 +188,18 @@ class SuffixLevels:
             "several": F.min("strings").over(alike) != F.max("strings").over(alike),
         })
         path = f"{self.folder}/scan-{len(self.scans)}"
-        scanned.where("new OR several").drop("known").write.parquet(path)
         self.scans.append(path)
-        self.levels.append((1, [path]))
+        if last:
+            scanned.where("several OR new AND NOT first").select(*FOUND).write.parquet(path)
+        else:
+            scanned.where("new OR several").drop("known").write.parquet(path)
+            self.levels.append((1, [path]))
 
         release_shuffles(self.spark)
 
     def repeats(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``start`` and ``number`` of starts of repeated strings, in all documents added."""
-        found = self.spark.read.parquet(*self.scans)
+        found = reduce(DataFrame.union, [self.spark.read.parquet(p).select(*FOUND) for p in self.scans])
         sure = found.where("new AND NOT first").select("doc_id", "start", "number")
         unsure = found.where("first AND several").select("doc_id", "start", "number").distinct()
         runs = unsure.groupBy("doc_id").agg(F.collect_list(F.struct("start", "number")).alias("runs"))
@@ -240,7 +249,7 @@ def remove_repeats(docs: DataFrame, batches: int = 2) -> DataFrame:
     index = SuffixLevels(spark, work_folder(spark, "suffixes"))
     bounds = [-float("inf"), *sorted(set(cuts)), float("inf")]
     for low, high in zip(bounds, bounds[1:]):
-        index.add(keyed.where((F.col("doc_id") > low) & (F.col("doc_id") <= high)))
+        index.add(keyed.where((F.col("doc_id") > low) & (F.col("doc_id") <= high)), last=high == bounds[-1])
         release_shuffles(spark)
     found = index.repeats(keyed)
     release_shuffles(spark)
