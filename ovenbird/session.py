@@ -2,8 +2,8 @@
 
 Jobs that write (staging folders, table snapshots, stream checkpoints) need a
 location every executor can reach.  On a cluster that is the folder named by
-``spark.checkpoint.dir``; :func:`work_folder` reads it from the session and never
-falls back to a machine-local temporary folder.
+``spark.checkpoint.dir``; :func:`work_folder` reads it from the session.  Without it a
+cluster job fails, and a local-mode session takes a fresh local folder.
 """
 
 from __future__ import annotations
