@@ -2,7 +2,9 @@
 
 1. Documents with equal sets form a class, which one member stands for.
 2. Candidates: a set is cut into more parts than two linked sets can differ in, so
-   linked sets have an equal part. Documents with an equal part are put together.
+   linked sets have equal parts, by a quarter more than one. Each set may thus do without
+   its most frequent parts, such as lie in passages that many documents quote, and linked
+   sets still have an equal part. Documents with an equal part are put together.
 3. Among candidates, a T-occurrence search finds the links: a document linked to another
    shares at least T of its shingles. Of its inverted lists the long ones are set aside;
    documents found often enough in the short ones are looked up in the long ones by
@@ -38,14 +40,17 @@ PROBE_COST = 0.05
 
 
 def parts_in_band(band: int, percent: int) -> int:
-    """Parts into which sets of a band are cut: one more than two linked sets can differ in."""
+    """Parts into which sets of a band are cut: a quarter more than what suffices for linked sets to have one in common.
+
+    That is one more than they can differ in, and four fifths (rounded down) of the result.
+    """
     smaller = math.ceil(BAND ** (band + 1))
     union = smaller * 100 // percent
-    return union - -(-union * percent // 100) + 1
+    return -(-5 * (union - -(-union * percent // 100) + 1) // 4)
 
 
-def set_signatures(hashes: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for every part of every set, set after set, and how many each set has.
+def set_signatures(hashes: np.ndarray, counts: np.ndarray, percent: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """A hash for every part of every set, set after set, and how many each set has: in its own band, and in the one below.
 
     A pair belongs to the band of its smaller set, so a set that could be the larger one
     of a pair in the band below is cut that way too.
@@ -56,7 +61,7 @@ def set_signatures(hashes: np.ndarray, counts: np.ndarray, percent: int) -> tupl
     parts = np.array([parts_in_band(b, percent) for b in range(int(own.max(initial=0)) + 1)])
     set_of = np.repeat(np.arange(len(counts)), counts)
     spread = mixed(hashes)
-    found, owner = [], []
+    found = []
     for band, chosen in ((own, counts > 0), (below, (counts > 0) & (below != own))):
         number = np.where(chosen, parts[band], 0)
         start = np.cumsum(number) - number
@@ -66,11 +71,8 @@ def set_signatures(hashes: np.ndarray, counts: np.ndarray, percent: int) -> tupl
         np.add.at(sums, which.astype(np.int64), spread[within])
         of = np.repeat(np.arange(len(counts)), number)
         place = np.arange(len(sums)) - start[of]
-        found.append(mixed(sums + mixed((band[of] * 1_000_003 + place).astype(np.uint64))))
-        owner.append(of)
-    owner = np.concatenate(owner)
-    order = np.argsort(owner, kind="stable")
-    return np.concatenate(found)[order], np.bincount(owner, minlength=len(counts))
+        found.append((mixed(sums + mixed((band[of] * 1_000_003 + place).astype(np.uint64))), number))
+    return found
 
 
 def linking_pairs(hashes: np.ndarray, counts: np.ndarray, percent: int, side: np.ndarray | None = None) -> list[tuple[int, int]]:
@@ -161,6 +163,23 @@ def _search(percent: int, width: int):
     return run
 
 
+def candidate_links(cut: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` that put together all sets with an equal part, leaving out each set's most frequent parts.
+
+    ``cut`` has ``doc_id`` and the arrays ``parts`` and ``parts_below``. All sets of a band
+    have equally many parts and rank them alike, so a fifth of them can be spared.
+    """
+    bands = F.array(F.struct(F.lit(0).alias("below"), F.col("parts")), F.struct(F.lit(1).alias("below"), F.col("parts_below").alias("parts")))
+    by_band = cut.select("doc_id", F.inline(bands))
+    spared = F.expr("size(parts) - size(parts) * 4 div 5")
+    rows = by_band.select("doc_id", (2 * spared + F.col("below")).cast("int").alias("band"), F.explode("parts").alias("part"))
+    shared = rows.withColumn("number", F.count(F.lit(1)).over(Window.partitionBy("part"))).where("number > 1")
+    place = F.row_number().over(Window.partitionBy("doc_id", "band").orderBy(F.desc("number"), "part"))
+    rare = shared.withColumn("place", place).where("place > band div 2")
+    least = F.min("doc_id").over(Window.partitionBy("part"))
+    return rare.select(F.col("doc_id").alias("a"), least.alias("b")).where("a <> b").distinct()
+
+
 def overlap_components(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -173,7 +192,7 @@ def overlap_components(docs: DataFrame, percent: int = 80, width: int = 5) -> Da
     """
     spark = docs.sparkSession
     folder = work_folder(spark, "overlap-join")
-    fields = [StructField(n, LongType()) for n in ("n_shingles", "hash_a", "hash_b")] + [StructField("parts", ArrayType(LongType()))]
+    fields = [StructField(n, LongType()) for n in ("n_shingles", "hash_a", "hash_b")] + [StructField(n, ArrayType(LongType())) for n in ("parts", "parts_below")]
 
     def prepare():
         def compute(texts: list[str]) -> list[pa.Array]:
@@ -181,9 +200,8 @@ def overlap_components(docs: DataFrame, percent: int = 80, width: int = 5) -> Da
             full = np.append(hashes, np.uint64(0))
             starts = np.cumsum(counts) - counts
             sums = [np.where(counts > 0, np.add.reduceat(x, starts), 0).astype(np.uint64) for x in (full, mixed(full + np.uint64(1)))]
-            parts, numbers = set_signatures(hashes, counts, percent)
-            offsets = np.concatenate([[0], np.cumsum(numbers)]).astype(np.int32)
-            return [pa.array(counts), *(pa.array(s.view(np.int64)) for s in sums), pa.ListArray.from_arrays(offsets, parts.view(np.int64))]
+            cuts = [pa.ListArray.from_arrays(np.append(0, np.cumsum(n)).astype(np.int32), p.view(np.int64)) for p, n in set_signatures(hashes, counts, percent)]
+            return [pa.array(counts), *(pa.array(s.view(np.int64)) for s in sums), *cuts]
 
         return compute
 
@@ -192,10 +210,8 @@ def overlap_components(docs: DataFrame, percent: int = 80, width: int = 5) -> Da
     same = ["n_shingles", "hash_a", "hash_b"]
     classes = sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
     firsts = classes.where("first_id IS NOT NULL").select(F.col("first_id").alias("doc_id"), *same)
-    cut = sets.dropDuplicates(["doc_id", *same]).join(firsts, ["doc_id", *same]).select("doc_id", "n_shingles", F.explode("parts").alias("part"))
-    least = F.min("doc_id").over(Window.partitionBy("part"))
-    near = cut.select("doc_id", least.alias("other")).where("doc_id <> other").distinct()
-    groups = connected_components(near.toDF("a", "b"))
+    cut = sets.dropDuplicates(["doc_id", *same]).join(firsts, ["doc_id", *same])
+    groups = connected_components(candidate_links(cut))
     groups.write.parquet(f"{folder}/groups")
     groups = spark.read.parquet(f"{folder}/groups").join(firsts.select(F.col("doc_id").alias("node"), *same), "node")
     blocks = groups.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))

@@ -83,6 +83,29 @@ def test_overlap_components(unique, empty, percent, width):
     assert overlap_join.overlap_components(empty, percent, width).count() == 0
 
 
+def test_edited_copies_that_quote_common_passages(spark):
+    """Every link at the edge of the limit is found, though most texts quote the same passages."""
+    rng = random.Random(11)
+    quotes, rows = [prose(40) for _ in range(3)], []
+    for _ in range(12):
+        words = f"{prose(60)} {rng.choice(quotes)} {prose(30)} {rng.choice(quotes)}".split()
+        for _ in range(12):
+            edited = list(words)
+            for _ in range(rng.randint(0, 6)):
+                edited[rng.randrange(len(edited))] = rng.choice(WORDS)
+            rows.append((len(rows), " ".join(edited[: len(edited) - rng.randint(0, 12)])))
+    sets = [shingles(text, 5) for _, text in rows]
+    group = list(range(len(rows)))
+    for a in group[:]:
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert 12 < len(set(group)) < len(rows)
+    got = overlap_join.overlap_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(group))
+
+
 @pytest.mark.parametrize("batches", [1, 4])
 def test_repeats_are_removed_to_the_byte(unique, batches):
     seen, want = set(), {}
