@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 #: Bytes of text handed over at a time, so that a task's memory doesn't follow the length of its documents.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 TextFunction = Callable[[list[str]], Sequence[pa.Array]]
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from ovenbird.llm.batches import map_texts
+from ovenbird.llm.batches import map_texts, release_shuffles
 from ovenbird.llm.components import connected_components
 from ovenbird.llm.shingles import mixed, shingle_hashes
 from ovenbird.session import work_folder
@@ -35,6 +35,8 @@ from ovenbird.session import work_folder
 BAND = 1.5
 #: Shingles of candidates that are searched together; a larger group is searched in pairs of blocks.
 BLOCK_SHINGLES = 2_000_000
+#: Parts are compared in so many turns, so that only one turn's shuffle files take up disk at a time.
+TURNS = 4
 #: How much dearer a binary search is held to be than a step of merging.
 PROBE_COST = 0.05
 
@@ -163,17 +165,28 @@ def _search(percent: int, width: int):
     return run
 
 
-def candidate_links(cut: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` that put together all sets with an equal part, leaving out each set's most frequent parts.
+def write_shared_parts(cut: DataFrame, path: str) -> None:
+    """Store parts that several sets have: ``doc_id``, ``band``, ``part`` and the ``number`` of sets.
 
-    ``cut`` has ``doc_id`` and the arrays ``parts`` and ``parts_below``. All sets of a band
-    have equally many parts and rank them alike, so a fifth of them can be spared.
+    ``band`` tells a set's two bands apart, and half of it is how many parts can be spared.
     """
     bands = F.array(F.struct(F.lit(0).alias("below"), F.col("parts")), F.struct(F.lit(1).alias("below"), F.col("parts_below").alias("parts")))
-    by_band = cut.select("doc_id", F.inline(bands))
     spared = F.expr("size(parts) - size(parts) * 4 div 5")
-    rows = by_band.select("doc_id", (2 * spared + F.col("below")).cast("int").alias("band"), F.explode("parts").alias("part"))
-    shared = rows.withColumn("number", F.count(F.lit(1)).over(Window.partitionBy("part"))).where("number > 1")
+    by_band = cut.select("doc_id", F.inline(bands)).withColumn("band", (2 * spared + F.col("below")).cast("int"))
+    for turn in range(TURNS):
+        chosen = F.filter("parts", lambda part: F.pmod(part, F.lit(TURNS)) == turn)
+        rows = by_band.select("doc_id", "band", F.explode(chosen).alias("part"))
+        number = F.count(F.lit(1)).over(Window.partitionBy("part"))
+        rows.withColumn("number", number).where("number > 1").write.parquet(f"{path}/turn={turn}")
+        del rows
+        release_shuffles(cut.sparkSession)
+
+
+def candidate_links(shared: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` that put together all sets with an equal part, leaving out each set's most frequent parts.
+
+    All sets of a band have equally many parts and rank them alike, so a fifth of them can be spared.
+    """
     place = F.row_number().over(Window.partitionBy("doc_id", "band").orderBy(F.desc("number"), "part"))
     rare = shared.withColumn("place", place).where("place > band div 2")
     least = F.min("doc_id").over(Window.partitionBy("part"))
@@ -210,9 +223,11 @@ def overlap_components(docs: DataFrame, percent: int = 80, width: int = 5) -> Da
     same = ["n_shingles", "hash_a", "hash_b"]
     classes = sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
     firsts = classes.where("first_id IS NOT NULL").select(F.col("first_id").alias("doc_id"), *same)
-    cut = sets.dropDuplicates(["doc_id", *same]).join(firsts, ["doc_id", *same])
-    groups = connected_components(candidate_links(cut))
-    groups.write.parquet(f"{folder}/groups")
+    sets.dropDuplicates(["doc_id", *same]).join(firsts, ["doc_id", *same]).write.parquet(f"{folder}/cut")
+    release_shuffles(spark)
+    write_shared_parts(spark.read.parquet(f"{folder}/cut"), f"{folder}/shared")
+    connected_components(candidate_links(spark.read.parquet(f"{folder}/shared"))).write.parquet(f"{folder}/groups")
+    release_shuffles(spark)
     groups = spark.read.parquet(f"{folder}/groups").join(firsts.select(F.col("doc_id").alias("node"), *same), "node")
     blocks = groups.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
