@@ -173,6 +173,48 @@ def test_secrets(docs, empty):
     assert secrets.find_secrets(docs).count() == docs.count() and secrets.find_secrets(empty).count() == 0
 
 
+def der(tag: int, *parts: bytes) -> bytes:
+    data = b"".join(parts)
+    return bytes([tag, 0x82]) + len(data).to_bytes(2) + data
+
+
+# Made up for the test: keys of the right structure around meaningless numbers.
+NUMBERS = random.Random(5).randbytes(300)
+PRIVATE = der(0x30, b"\x02\x01\x00", der(2, b"\x01" + NUMBERS), der(2, b"\x01" + NUMBERS[:150]))
+OPENSSH = secrets.OPENSSH + b"".join(len(x).to_bytes(4) + x for x in (b"none", b"none", b"")) + (1).to_bytes(4) + b"".join(len(x).to_bytes(4) + x for x in (NUMBERS[:51], NUMBERS))
+PUBLIC = der(0x30, der(0x30, b"\x06\x01\x2a"), der(3, b"\x00" + NUMBERS))
+
+
+def wrapped(data: str, between: str, width: int = 64) -> str:
+    return between.join(data[i : i + width] for i in range(0, len(data), width))
+
+
+@pytest.mark.parametrize("key", [PRIVATE, OPENSSH])
+@pytest.mark.parametrize("between", ["\n", "\r\n    ", "\\n", "\\\\n", "\\r\\n", " "])
+def test_keys_over_real_and_escaped_line_breaks(key, between):
+    body = wrapped(base64.b64encode(key).decode(), between, 70)
+    block = f"-----BEGIN PRIVATE KEY-----{between}{body}{between}-----END PRIVATE KEY-----"
+    for secret in (block, body):
+        for before, after in (('{"private": "', '"}'), (f"Key:{between}", f"{between}and more words follow"), ("", "")):
+            text = before + secret + after
+            assert [text[a:b] for k, a, b in secrets.secret_spans(text) if k == "key"] == [secret]
+            assert secrets.masked(text) == before + secrets.MASK + after
+
+
+@pytest.mark.parametrize("between", ["", "\n", "\\n"])
+def test_keys_in_hex_of_either_case(between):
+    for digits in (PRIVATE.hex(), PRIVATE.hex().upper()):
+        text = f"key {wrapped(digits, between)}, then"
+        assert [text[a:b] for k, a, b in secrets.secret_spans(text) if k == "key"] == [text[4:-6]]
+        assert secrets.masked(text) == f"key {secrets.MASK}, then"
+
+
+def test_wrapped_public_keys_and_cut_keys_stay():
+    for data in (PUBLIC, PRIVATE[:-1]):
+        text = wrapped(base64.b64encode(data).decode(), "\n")
+        assert secrets.masked(text) == text
+
+
 def test_mixing_meets_its_targets(spark, docs, empty):
     rows = [(i, prose(RANDOM.randint(1, 60)), "abcd"[min(i % 7, 3)]) for i in range(2000)]
     mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).cache()
