@@ -33,6 +33,8 @@ from ovenbird.session import work_folder
 
 #: Ratio of the largest to the smallest set size in a band; sets in a band are cut alike.
 BAND = 1.5
+#: More than the bands that the smaller set of a pair can be in, given the larger, at any percent.
+BANDS_APART = 16
 #: Shingles of candidates that are searched together; a larger group is searched in pairs of blocks.
 BLOCK_SHINGLES = 2_000_000
 #: Parts are compared in so many turns, so that only one turn's shuffle files take up disk at a time.
@@ -51,20 +53,27 @@ def parts_in_band(band: int, percent: int) -> int:
     return -(-5 * (union - -(-union * percent // 100) + 1) // 4)
 
 
+def bands_below(percent: int) -> int:
+    """How many bands below its own the smaller set of a pair can be in."""
+    return math.floor(math.log(100 / percent) / math.log(BAND) + 1e-9) + 1
+
+
 def set_signatures(hashes: np.ndarray, counts: np.ndarray, percent: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """A hash for every part of every set, set after set, and how many each set has: in its own band, and in the one below.
+    """A hash for every part of every set, set after set, and how many each set has: in its own band, and in each one below.
 
     A pair belongs to the band of its smaller set, so a set that could be the larger one
-    of a pair in the band below is cut that way too.
+    of a pair in a band below is cut that way too.
     """
     size = np.maximum(counts, 1)
     own = np.floor(np.log(size) / np.log(BAND) + 1e-9).astype(np.int64)
-    below = np.floor(np.log(np.maximum(-(-size * percent // 100), 1)) / np.log(BAND) + 1e-9).astype(np.int64)
+    lowest = np.floor(np.log(np.maximum(-(-size * percent // 100), 1)) / np.log(BAND) + 1e-9).astype(np.int64)
     parts = np.array([parts_in_band(b, percent) for b in range(int(own.max(initial=0)) + 1)])
     set_of = np.repeat(np.arange(len(counts)), counts)
     spread = mixed(hashes)
     found = []
-    for band, chosen in ((own, counts > 0), (below, (counts > 0) & (below != own))):
+    for below in range(bands_below(percent) + 1):
+        band = np.maximum(own - below, 0)
+        chosen = (counts > 0) & (own - below >= lowest)
         number = np.where(chosen, parts[band], 0)
         start = np.cumsum(number) - number
         within = chosen[set_of]
@@ -168,11 +177,12 @@ def _search(percent: int, width: int):
 def write_shared_parts(cut: DataFrame, path: str) -> None:
     """Store parts that several sets have: ``doc_id``, ``band``, ``part`` and the ``number`` of sets.
 
-    ``band`` tells a set's two bands apart, and half of it is how many parts can be spared.
+    ``band`` tells a set's bands apart, and divided by BANDS_APART it is how many parts can be spared.
     """
-    bands = F.array(F.struct(F.lit(0).alias("below"), F.col("parts")), F.struct(F.lit(1).alias("below"), F.col("parts_below").alias("parts")))
+    cuts = [c for c in cut.columns if c.startswith("parts_")]
+    bands = F.array(*(F.struct(F.lit(below).alias("below"), F.col(c).alias("parts")) for below, c in enumerate(cuts)))
     spared = F.expr("size(parts) - size(parts) * 4 div 5")
-    by_band = cut.select("doc_id", F.inline(bands)).withColumn("band", (2 * spared + F.col("below")).cast("int"))
+    by_band = cut.select("doc_id", F.inline(bands)).withColumn("band", (BANDS_APART * spared + F.col("below")).cast("int"))
     for turn in range(TURNS):
         chosen = F.filter("parts", lambda part: F.pmod(part, F.lit(TURNS)) == turn)
         rows = by_band.select("doc_id", "band", F.explode(chosen).alias("part"))
@@ -188,7 +198,7 @@ def candidate_links(shared: DataFrame) -> DataFrame:
     All sets of a band have equally many parts and rank them alike, so a fifth of them can be spared.
     """
     place = F.row_number().over(Window.partitionBy("doc_id", "band").orderBy(F.desc("number"), "part"))
-    rare = shared.withColumn("place", place).where("place > band div 2")
+    rare = shared.withColumn("place", place).where(f"place > band div {BANDS_APART}")
     least = F.min("doc_id").over(Window.partitionBy("part"))
     return rare.select(F.col("doc_id").alias("a"), least.alias("b")).where("a <> b").distinct()
 
@@ -205,7 +215,7 @@ def overlap_components(docs: DataFrame, percent: int = 80, width: int = 5) -> Da
     """
     spark = docs.sparkSession
     folder = work_folder(spark, "overlap-join")
-    fields = [StructField(n, LongType()) for n in ("n_shingles", "hash_a", "hash_b")] + [StructField(n, ArrayType(LongType())) for n in ("parts", "parts_below")]
+    fields = [StructField(n, LongType()) for n in ("n_shingles", "hash_a", "hash_b")] + [StructField(f"parts_{below}", ArrayType(LongType())) for below in range(bands_below(percent) + 1)]
 
     def prepare():
         def compute(texts: list[str]) -> list[pa.Array]:

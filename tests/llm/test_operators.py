@@ -123,6 +123,15 @@ def test_repeats_are_removed_to_the_byte(unique, batches):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.kept_sha256) for r in got} == want
 
 
+@pytest.mark.parametrize("percent", [50, 30])
+def test_sets_of_very_different_size_are_linked(spark, percent):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(n, " ".join(f"{n}{w}" for w in words)) for n in range(100, 200, 10)]
+    rows += [(n + 1, " ".join(f"{n}{w}" for w in words[: percent + i])) for i, (n, _) in enumerate(rows)]
+    got = overlap_join.overlap_components(spark.createDataFrame(rows, "doc_id long, text string"), percent, 1).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {n: n // 10 * 10 for n, _ in rows}
+
+
 def test_repeats_of_repeated_and_missing_rows(docs, empty):
     assert repeats.remove_repeats(docs).count() == docs.count()
     assert repeats.remove_repeats(empty).count() == 0
