@@ -24,6 +24,8 @@ from ovenbird.session import work_folder
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 GROUP = ("source", "lang", "tokenizer")
+#: Characters of a document's text that are counted before the whole text is there.
+DRAFT_CHARS = 200
 
 
 @lru_cache(2)
@@ -75,11 +77,28 @@ def token_totals(spark: SparkSession, rollup: str) -> DataFrame:
 
 
 def corpus_token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Totals after all documents were added and those labelled toxic were taken out again."""
+    """Totals of all documents, kept up to date while some of them change.
+
+    Documents labelled as of low quality are first added with the start of their text only,
+    and counted anew when the whole text is there. Those labelled toxic are taken out, and
+    added again after review.
+    """
     folder = work_folder(spark, "token-counts")
-    count_tokens(spark.read.parquet(f"{tables_dir}/documents.parquet")).write.parquet(f"{folder}/counts")
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    drafts, toxic = (labels.where(f).select("doc_id") for f in ("quality = 0", "toxic = 1"))
+    count_tokens(docs).write.parquet(f"{folder}/counts")
+    # Counts are joined rather than documents, so that no texts are shuffled.
+    count_tokens(docs.withColumn("text", F.substring("text", 1, DRAFT_CHARS))).write.parquet(f"{folder}/starts")
     counts = spark.read.parquet(f"{folder}/counts")
-    toxic = spark.read.parquet(f"{tables_dir}/labels.parquet").where("toxic = 1").select("doc_id")
-    commit_changes(inserted(counts), f"{folder}/rollup", "load")
-    commit_changes(deleted(counts.join(toxic, "doc_id", "left_semi")), f"{folder}/rollup", "toxic")
+    first = spark.read.parquet(f"{folder}/starts").join(drafts, "doc_id", "left_semi")
+    reviewed = counts.join(toxic, "doc_id", "left_semi")
+    changes = {
+        "load": inserted(counts.join(drafts, "doc_id", "left_anti").unionByName(first)),
+        "whole-texts": revised(first, counts.join(drafts, "doc_id", "left_semi")),
+        "taken-out": deleted(reviewed),
+        "added-again": inserted(reviewed),
+    }
+    for batch, rows in changes.items():
+        commit_changes(rows, f"{folder}/rollup", batch)
     return token_totals(spark, f"{folder}/rollup")

@@ -261,3 +261,11 @@ def test_token_totals_follow_changes_and_count_a_batch_once(spark, docs, folder)
     assert tuple(total) == (docs.count(), more.agg(F.sum("n_tokens")).first()[0])
     token_counts.commit_changes(token_counts.deleted(more), f"{folder}/r", "c")
     assert token_counts.token_totals(spark, f"{folder}/r").count() == 0
+
+
+def test_corpus_totals_cover_every_document(spark, data_dir):
+    tables = str(data_dir / "sf0.001")
+    counts = token_counts.count_tokens(spark.read.parquet(f"{tables}/documents.parquet"))
+    expected = counts.groupBy(*token_counts.GROUP).agg(F.count(F.lit(1)), F.sum("n_tokens"))
+    totals = token_counts.corpus_token_totals(spark, tables)
+    assert sorted(map(repr, map(tuple, totals.collect()))) == sorted(map(repr, map(tuple, expected.collect())))
