@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from ovenbird.session import work_folder
 
 
+#: Far more rounds than any graph should take.
+ROUNDS = 100
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest reachable node) for every node of ``links`` (columns a, b).
 
@@ -21,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     folder = work_folder(spark, "components")
     current = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     before = None
-    for number in range(100):
+    for number in range(ROUNDS):
         path = f"{folder}/{number}"
         current.write.parquet(path)
         stored = spark.read.parquet(path)
@@ -35,4 +39,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         root = larger.groupBy("a").agg(F.min("b").alias("_least"))
         smaller = larger.join(root, "a").where("b <> _least").select(F.col("b").alias("a"), F.col("_least").alias("b"))
         current = smaller.union(root.select("a", F.col("_least").alias("b"))).distinct()
+    else:
+        raise RuntimeError(f"components are still changing after {ROUNDS} rounds")
     return stored.select(F.col("a").alias("node"), F.col("b").alias("component")).union(stored.select("b", "b").distinct())

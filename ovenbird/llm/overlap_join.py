@@ -174,22 +174,24 @@ def _search(percent: int, width: int):
     return run
 
 
-def write_shared_parts(cut: DataFrame, path: str) -> None:
-    """Store parts that several sets have: ``doc_id``, ``band``, ``part`` and the ``number`` of sets.
+def write_shared_parts(sets: DataFrame, firsts: DataFrame, path: str) -> None:
+    """Store parts that several of the sets in ``firsts`` have: ``doc_id``, ``band``, ``part`` and the ``number`` of sets.
 
     ``band`` tells a set's bands apart, and divided by BANDS_APART it is how many parts can be spared.
     """
-    cuts = [c for c in cut.columns if c.startswith("parts_")]
-    bands = F.array(*(F.struct(F.lit(below).alias("below"), F.col(c).alias("parts")) for below, c in enumerate(cuts)))
-    spared = F.expr("size(parts) - size(parts) * 4 div 5")
-    by_band = cut.select("doc_id", F.inline(bands)).withColumn("band", (BANDS_APART * spared + F.col("below")).cast("int"))
+    cuts = [c for c in sets.columns if c.startswith("parts_")]
     for turn in range(TURNS):
-        chosen = F.filter("parts", lambda part: F.pmod(part, F.lit(TURNS)) == turn)
-        rows = by_band.select("doc_id", "band", F.explode(chosen).alias("part"))
+        bands = []
+        for below, parts in enumerate(cuts):
+            spared = F.size(parts) - F.floor(F.size(parts) * 4 / 5)
+            chosen = F.filter(parts, lambda part: F.pmod(part, F.lit(TURNS)) == turn)
+            bands.append(F.struct((BANDS_APART * spared + below).cast("int").alias("band"), chosen.alias("parts")))
+        in_turn = sets.select("row", F.array(*bands).alias("bands")).join(firsts.select("row", "doc_id"), "row")
+        rows = in_turn.select("doc_id", F.inline("bands")).select("doc_id", "band", F.explode("parts").alias("part"))
         number = F.count(F.lit(1)).over(Window.partitionBy("part"))
         rows.withColumn("number", number).where("number > 1").write.parquet(f"{path}/turn={turn}")
-        del rows
-        release_shuffles(cut.sparkSession)
+        del rows, in_turn
+        release_shuffles(sets.sparkSession)
 
 
 def candidate_links(shared: DataFrame) -> DataFrame:
@@ -228,14 +230,15 @@ def overlap_components(docs: DataFrame, percent: int = 80, width: int = 5) -> Da
 
         return compute
 
-    map_texts(docs, ["doc_id"], fields, prepare).write.parquet(f"{folder}/sets")
+    map_texts(docs, ["doc_id"], fields, prepare).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     same = ["n_shingles", "hash_a", "hash_b"]
-    classes = sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
-    firsts = classes.where("first_id IS NOT NULL").select(F.col("first_id").alias("doc_id"), *same)
-    sets.dropDuplicates(["doc_id", *same]).join(firsts, ["doc_id", *same]).write.parquet(f"{folder}/cut")
+    first = F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "row")))
+    sets.where("n_shingles > 0").groupBy(*same).agg(first.alias("first")).select(*same, F.col("first.doc_id").alias("first_id"), "first.row").write.parquet(f"{folder}/classes")
+    classes = spark.read.parquet(f"{folder}/classes")
+    firsts = classes.where("first_id IS NOT NULL").select(F.col("first_id").alias("doc_id"), "row", *same)
     release_shuffles(spark)
-    write_shared_parts(spark.read.parquet(f"{folder}/cut"), f"{folder}/shared")
+    write_shared_parts(sets, firsts, f"{folder}/shared")
     connected_components(candidate_links(spark.read.parquet(f"{folder}/shared"))).write.parquet(f"{folder}/groups")
     release_shuffles(spark)
     groups = spark.read.parquet(f"{folder}/groups").join(firsts.select(F.col("doc_id").alias("node"), *same), "node")
@@ -249,7 +252,7 @@ def overlap_components(docs: DataFrame, percent: int = 80, width: int = 5) -> Da
     searched = texts.join(placed, "doc_id").repartition("group").sortWithinPartitions("group", "doc_id")
     links = searched.mapInArrow(_search(percent, width), StructType([StructField("a", LongType()), StructField("b", LongType())]))
     joined = connected_components(links)
-    members = classes.join(joined, classes["first_id"] == joined["node"], "left").select(*same, F.coalesce("component", "first_id").alias("component_id"))
+    members = classes.drop("row").join(joined, classes["first_id"] == joined["node"], "left").select(*same, F.coalesce("component", "first_id").alias("component_id"))
     return sets.select("doc_id", *same).join(members, same, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
