@@ -7,6 +7,8 @@ columns of the documents.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,20 +20,29 @@ from ovenbird.llm.secrets import mask_secrets
 from ovenbird.session import work_folder
 
 
+def _beside(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``step`` to documents whose further columns bear names that can't clash with its own."""
+    names = {c: f"_given_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text", "lang", "source")}
+    return step(docs.withColumnsRenamed(names)).select(*(F.col(names.get(c, c)).alias(c) for c in docs.columns))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that a network, trained on the labelled ones, holds to be of low quality."""
     network = fit_quality(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return score_quality(docs, network, tuple(docs.columns)).where("predicted = 1").select(docs.columns)
+    return _beside(docs, lambda given: score_quality(given, network, tuple(given.columns)).where("predicted = 1"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of documents that share four fifths of their five-word sequences, keep the one with the smallest id.
 
-    Documents without words are no copies of anything; they all stay, as do rows without id.
+    Documents without words are no copies of anything; they all stay, as do rows without
+    id. Of rows with equal id and text one stays.
     """
     groups = overlap_components(docs, percent=80, width=5)
     copies = groups.where("component_id <> doc_id").select("doc_id")
-    return docs.dropDuplicates(["doc_id", "text"]).join(copies, "doc_id", "left_anti").select(docs.columns)
+    # The join has put rows of one id together already, so that the texts aren't shuffled again.
+    kept = docs.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    return kept.select(docs.columns).union(docs.where("doc_id IS NULL"))
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,8 +52,8 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source has its share of the words."""
-    taken = mix_sources(docs).where("copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    each_copy = F.explode(F.sequence(F.lit(1), "copies"))
+    return _beside(docs, lambda given: mix_sources(given).where("copies > 0").withColumn("copy", each_copy))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
