@@ -22,13 +22,14 @@ _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))
 def parse_body(body: Column | str) -> Column:
     """The body as VARIANT, NULL when it is not exactly one JSON value.
 
-    The parser stops after the first value, so the body is read as the only element
-    of an array; anything after the value then shows as an error or a second element.
+    The parser stops after the first value and ignores what follows.  So the body is read
+    as the only element of an array and as the only field of an object: text after the
+    value can close one of the two, but not both.
     """
     text = F.col(body) if isinstance(body, str) else body
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(listed.isNotNull(), F.try_variant_get(named, "$.v", "variant"))
 
 
 def is_object(variant: Column) -> Column:

@@ -36,26 +36,25 @@ def _batch_verdict(df: DataFrame, batch_column: str) -> DataFrame:
     return df.groupBy(batch_column).agg(F.bool_and("valid").alias("batch_valid"))
 
 
+def _coerced(variant: Column) -> Column:
+    """The three request fields of a parsed body (NULL where invalid) and the names of those that fail."""
+    is_object = rq.is_object(variant)
+    fields = {"user_id": rq.string_field(variant, "user_id"),
+              "income": rq.whole_number_field(variant, "income"),
+              "loan_amt": rq.whole_number_field(variant, "loan_amt")}
+    errors = _errors([(name, value.isNotNull()) for name, value in fields.items()])
+    return F.struct(*[F.when(is_object, value).alias(name) for name, value in fields.items()],
+                    F.when(is_object, errors).otherwise(F.array(F.lit("body"))).alias("errors"))
+
+
 def coerce_requests(df: DataFrame, body: str = "body") -> DataFrame:
     """Add coerced ``user_id``, ``income``, ``loan_amt`` (NULL where invalid) and ``errors``."""
-    v = rq.parse_body(body)
-    parsed = df.withColumn("_v", v)
-    obj = rq.is_object(F.col("_v"))
-    user_id = rq.string_field(F.col("_v"), "user_id")
-    income = rq.whole_number_field(F.col("_v"), "income")
-    loan = rq.whole_number_field(F.col("_v"), "loan_amt")
-    out = parsed.select(
-        *[c for c in df.columns],
-        F.when(obj, user_id).alias("user_id"),
-        F.when(obj, income).alias("income"),
-        F.when(obj, loan).alias("loan_amt"),
-        F.when(~obj, F.array(F.lit("body"))).otherwise(_errors([
-            ("user_id", user_id.isNotNull()),
-            ("income", income.isNotNull()),
-            ("loan_amt", loan.isNotNull()),
-        ])).alias("errors"),
-    )
-    return out.withColumn("valid", F.size("errors") == 0)
+    # A lambda's variable is evaluated once, where an alias would be parsed anew for each use.
+    coerced = F.transform(F.array(rq.parse_body(body)), _coerced)[0]
+    return (df.withColumn("_coerced", coerced)
+            .select(*df.columns, "_coerced.user_id", "_coerced.income", "_coerced.loan_amt",
+                    "_coerced.errors")
+            .withColumn("valid", F.size("errors") == 0))
 
 
 def validate_requests(requests: DataFrame, on_error: str = "flag") -> DataFrame:

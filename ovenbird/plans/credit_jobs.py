@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from ovenbird.functions.credit import credit_grade, credit_score, keyed_draw
 from ovenbird.operators.mutations import KeyConflictError, insert_unique, update_by_key
 from ovenbird.operators.scoring import score_customers, split_by_contract
-from ovenbird.operators.validation import EmptyBatchError, validate_requests
+from ovenbird.operators.validation import (ContractError, EmptyBatchError, coerce_requests,
+                                           rejected_request_batches, validate_requests)
 from ovenbird.plans.credit_reports import DEFAULT_SEED, pending_customers, valid_replies
 from ovenbird.schemas import CUSTOMER_COLUMNS, CUSTOMERS
 from ovenbird.session import ensure_checkpoint_dir, work_folder
@@ -91,6 +92,25 @@ def reply_batch_updates(replies: DataFrame, batch_id: int) -> DataFrame:
             .select(KEY, "r.credit_score", "r.grade"))
 
 
+def apply_reply_batch(spark: SparkSession, source: str, replies: DataFrame, batch_id: int,
+                      target: str | None = None) -> DataFrame:
+    """Apply one reply batch by key, or raise :class:`ContractError` and change nothing.
+
+    The batch fails when any of its replies gives a customer a score that does not fit
+    INT, also one that a later reply for the same customer would replace.
+    """
+    batch = valid_replies(replies.where(F.col("batch_id") == batch_id))
+    beyond = batch.where(~F.col("credit_score").between(_INT_MIN, _INT_MAX))
+    known = spark.read.parquet(source).select(KEY)
+    first = beyond.join(known, KEY, "left_semi").limit(1).collect()
+    if first:
+        raise ContractError(f"reply batch {batch_id} fails: score {first[0].credit_score} of "
+                            f"{first[0].user_id!r} does not fit INT")
+    updates = reply_batch_updates(replies, batch_id).where(
+        F.col("credit_score").between(_INT_MIN, _INT_MAX))
+    return apply_updates(spark, source, updates, target)
+
+
 def latest_valid_replies(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(winners, invalid): each user's latest valid reply, and the invalid replies.
 
@@ -143,15 +163,20 @@ def _publish_insert(spark: SparkSession, source: str, new_rows: DataFrame,
 def insert_request_batch(spark: SparkSession, source: str, requests: DataFrame, batch_id: int,
                          target: str | None = None, seed: int = DEFAULT_SEED,
                          loaded_at: datetime = DEFAULT_LOADED_AT) -> DataFrame:
-    """Insert the valid requests of one batch as scored customers under a unique key.
+    """Insert the requests of one batch as scored customers under a unique key.
 
-    Any NULL, repeated or existing key raises :class:`KeyConflictError` and the
-    table is left unchanged.  Returns the resulting table.
+    An invalid request or a score that does not fit INT raises :class:`ContractError`, a
+    repeated or existing key :class:`KeyConflictError`; the table is then left unchanged.
+    Returns the resulting table.
     """
     target = target or source
     ensure_table(spark, source, CUSTOMERS)
-    checked = validate_requests(requests.where(F.col("batch_id") == batch_id)).where("valid")
+    checked = validate_requests(requests.where(F.col("batch_id") == batch_id), on_error="fail")
     new_rows = scored_request_rows(checked, seed, loaded_at)
+    unscored = new_rows.where("credit_score IS NULL").limit(1).collect()
+    if unscored:
+        raise ContractError(f"request batch {batch_id} fails: the score of "
+                            f"{unscored[0].user_id!r} does not fit INT")
     current = spark.read.parquet(source)
     insert_unique(current, new_rows, KEY)   # raises before any write on conflict
     return _publish_insert(spark, source, new_rows, target)
@@ -211,6 +236,91 @@ def insert_batches(spark: SparkSession, source: str, requests: DataFrame,
     return _publish_insert(spark, source, scored_request_rows(rows, seed, loaded_at), target)
 
 
+def accepted_requests(spark: SparkSession, requests: DataFrame,
+                      rejected: str | None = None) -> DataFrame:
+    """The requests of all batches in which every request is valid and its numbers fit INT.
+
+    Bodies are parsed once, into a table in the work folder.  ``rejected`` names a folder
+    for the rejected batches and their reasons.
+    """
+    out_of_range = F.filter(
+        F.array(*[F.when(~F.col(c).between(_INT_MIN, _INT_MAX), F.lit(c))
+                  for c in ("income", "loan_amt")]), lambda name: name.isNotNull())
+    folder = work_folder(spark, "checked-requests")
+    (coerce_requests(requests.select("request_id", "batch_id", "received_at", "body")).drop("body")
+     .withColumn("errors", F.concat("errors", out_of_range))
+     .withColumn("valid", F.size("errors") == 0).write.parquet(folder))
+    checked = spark.read.parquet(folder)
+    refused = rejected_request_batches(checked)
+    if rejected:
+        refused.write.mode("overwrite").parquet(rejected)
+    return checked.join(refused, "batch_id", "left_anti")
+
+
+def upsert_requests(spark: SparkSession, source: str, requests: DataFrame,
+                    target: str | None = None, seed: int = DEFAULT_SEED,
+                    rejected: str | None = None,
+                    loaded_at: datetime = DEFAULT_LOADED_AT) -> DataFrame:
+    """Score each user's latest accepted request, and update or insert the customer.
+
+    One full outer join gives the new table, which is published in one write.  Known
+    customers keep their creation time, so applying the same requests again changes nothing.
+    """
+    ensure_table(spark, source, CUSTOMERS)
+    order = F.struct("received_at", "batch_id", "request_id")
+    latest = (accepted_requests(spark, requests, rejected).groupBy(KEY)
+              .agg(F.max_by(F.struct("income", "loan_amt"), order).alias("r"))
+              .select(KEY, "r.income", "r.loan_amt"))
+    scored = (latest.withColumn("credit_score", credit_score(F.col("income"), keyed_draw(KEY, seed)))
+              .withColumn("grade", credit_grade("credit_score"))
+              .withColumn("created_at", F.lit(loaded_at).cast("timestamp")))
+    new = scored.select(KEY, F.struct(*[c for c in CUSTOMER_COLUMNS if c != KEY]).alias("new"))
+    joined = spark.read.parquet(source).withColumn("known", F.lit(True)).join(new, KEY, "full_outer")
+    changed = [F.when(F.col("new").isNotNull(), F.col(f"new.{c}")).otherwise(F.col(c)).alias(c)
+               for c in ("income", "loan_amt", *SCORE_COLUMNS)]
+    created = F.when(F.col("known"), F.col("created_at")).otherwise(F.col("new.created_at"))
+    return _publish(conform(joined.select(KEY, *changed, created.alias("created_at")), CUSTOMERS),
+                    target or source)
+
+
+def renew_scores(spark: SparkSession, source: str, replies: DataFrame,
+                 target: str | None = None, seed: int = DEFAULT_SEED, period_days: int = 14,
+                 at: datetime | None = None, quarantine: str | None = None) -> DataFrame:
+    """Apply the replies received by ``at``, then score customers without a score or with an old one.
+
+    A score dates from the reply that set it, else from the customer's creation, and is due
+    for renewal after ``period_days``.  ``at`` defaults to the last reply's time.  Customers
+    that are due but lack income or loan amount keep their values and go to ``quarantine``.
+    """
+    now = (F.lit(at).cast("timestamp") if at is not None
+           else F.lit(replies.agg(F.max("received_at")).first()[0]).cast("timestamp"))
+    fits = F.col("credit_score").between(_INT_MIN, _INT_MAX) & (F.col("received_at") <= now)
+    order = F.struct("received_at", "batch_id", "reply_no")
+    answers = (valid_replies(replies).where(fits).groupBy(KEY)
+               .agg(F.max_by(F.struct("credit_score", "grade", "received_at"), order).alias("reply")))
+    joined = spark.read.parquet(source).join(answers, KEY, "left")
+    answered = F.col("reply").isNotNull()
+    dated = joined.select(
+        KEY, "income", "loan_amt", "created_at",
+        F.when(answered, F.col("reply.credit_score").cast("int")).otherwise(F.col("credit_score"))
+        .alias("credit_score"),
+        F.when(answered, F.col("reply.grade")).otherwise(F.col("grade")).alias("grade"),
+        F.when(answered, F.col("reply.received_at")).otherwise(F.col("created_at")).alias("dated"))
+    old = F.coalesce(F.col("dated") <= now - F.make_dt_interval(F.lit(period_days)), F.lit(True))
+    due = F.col("credit_score").isNull() | old
+    complete = F.col("income").isNotNull() & F.col("loan_amt").isNotNull()
+    if quarantine:
+        dated.where(due & ~complete).drop("dated").write.mode("overwrite").parquet(quarantine)
+    score = credit_score(F.col("income"), keyed_draw(KEY, seed))
+    renewed = dated.withColumn("new_score", F.when(due & complete, score))
+    fresh = F.col("new_score").isNotNull()
+    return _publish(renewed.select(
+        KEY, "income", "loan_amt",
+        F.coalesce("new_score", "credit_score").alias("credit_score"),
+        F.when(fresh, credit_grade("new_score")).otherwise(F.col("grade")).alias("grade"),
+        "created_at"), target or source)
+
+
 # -- (spark, tables_dir) entry points: results go to a new table under the checkpoint folder
 
 def _source(tables_dir):
@@ -237,12 +347,15 @@ def truncate_reload_from_tables(spark, tables_dir, loaded_at=DEFAULT_LOADED_AT):
 
 
 def keyed_update_from_tables(spark, tables_dir, batch_id=None):
-    """Apply one reply batch (by default the latest) by key."""
+    """Apply one reply batch (by default the latest) by key; if it fails the table is unchanged."""
     replies = load_table(spark, tables_dir, "score_replies")
     if batch_id is None:
         batch_id = replies.agg(F.max("batch_id")).first()[0]
-    return apply_updates(spark, _source(tables_dir), reply_batch_updates(replies, batch_id),
-                         work_folder(spark, "customers"))
+    try:
+        return apply_reply_batch(spark, _source(tables_dir), replies, batch_id,
+                                 work_folder(spark, "customers"))
+    except ContractError:
+        return load_table(spark, tables_dir, "customers")
 
 
 def credit_apply_replies_from_tables(spark, tables_dir):
@@ -252,17 +365,30 @@ def credit_apply_replies_from_tables(spark, tables_dir):
 
 def insert_unique_from_tables(spark, tables_dir, batch_id=None, seed=DEFAULT_SEED,
                               loaded_at=DEFAULT_LOADED_AT):
-    """Insert one request batch (by default the latest); on a key conflict the table is unchanged."""
+    """Insert one request batch (by default the latest); if it fails the table is unchanged."""
     requests = load_table(spark, tables_dir, "score_requests")
     if batch_id is None:
         batch_id = requests.agg(F.max("batch_id")).first()[0]
     try:
         return insert_request_batch(spark, _source(tables_dir), requests, batch_id,
                                     work_folder(spark, "customers"), seed, loaded_at)
-    except KeyConflictError:
+    except (ContractError, KeyConflictError):
         return load_table(spark, tables_dir, "customers")
 
 
 def credit_insert_from_tables(spark, tables_dir, seed=DEFAULT_SEED, loaded_at=DEFAULT_LOADED_AT):
     return insert_batches(spark, _source(tables_dir), load_table(spark, tables_dir, "score_requests"),
                           work_folder(spark, "customers"), seed, loaded_at)
+
+
+def credit_request_upsert_from_tables(spark, tables_dir, seed=DEFAULT_SEED,
+                                      loaded_at=DEFAULT_LOADED_AT):
+    return upsert_requests(spark, _source(tables_dir), load_table(spark, tables_dir, "score_requests"),
+                           work_folder(spark, "customers"), seed, work_folder(spark, "rejected"),
+                           loaded_at)
+
+
+def credit_renewal_from_tables(spark, tables_dir, seed=DEFAULT_SEED):
+    return renew_scores(spark, _source(tables_dir), load_table(spark, tables_dir, "score_replies"),
+                        work_folder(spark, "customers"), seed,
+                        quarantine=work_folder(spark, "quarantine"))

@@ -15,6 +15,7 @@ same date twice appends it twice, as a plain append does.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +27,13 @@ from ovenbird.operators.readings import (RECORD_KEY, filter_normal, loadable, un
                                          with_reading_time)
 from ovenbird.operators.staged import audit_staged_files, parse_staged_lines
 from ovenbird.plans.sensor_reports import latest_run_date
-from ovenbird.schemas import (SENSOR_ID_MAX_CHARS, SENSOR_READINGS, STAGED_COLUMNS,
-                              STAGED_READING)
+from ovenbird.schemas import (SENSOR_ID_MAX_CHARS, SENSOR_READINGS, SENSOR_READINGS_DDL,
+                              STAGED_COLUMNS, STAGED_READING)
 from ovenbird.session import work_folder
 from ovenbird.sources.files import (STAGED_CSV_OPTIONS, date_folder, read_landed, read_staged,
                                     scan_landed, write_landed, write_staged)
-from ovenbird.sources.tables import append_rows, conform, ensure_table, load_table, table_path
+from ovenbird.sources.tables import (append_rows, conform, ensure_catalog_table, ensure_table,
+                                     load_table, table_path)
 
 # Load time used when a job is run without one, so that results are reproducible.
 DEFAULT_LOADED_AT = datetime(2026, 5, 5, 0, 0, 0, tzinfo=timezone.utc)
@@ -269,11 +271,11 @@ def row_identity_from_tables(spark, tables_dir, loaded_at=DEFAULT_LOADED_AT, sta
 
 
 def ensure_table_from_tables(spark, tables_dir):
-    """Ensure the warehouse table twice; an existing table is left exactly as it is."""
+    """Define the warehouse table over the given rows, twice; the second time changes nothing."""
     path = table_path(tables_dir, "sensor_readings")
-    ensure_table(spark, path, SENSOR_READINGS)
-    ensure_table(spark, path, SENSOR_READINGS)
-    return spark.read.parquet(path)
+    name = f"sensor_readings_{hashlib.md5(path.encode()).hexdigest()[:12]}"
+    ensure_catalog_table(spark, name, SENSOR_READINGS_DDL, path)
+    return ensure_catalog_table(spark, name, SENSOR_READINGS_DDL, path)
 
 
 def staged_quarantine_from_tables(spark, tables_dir):

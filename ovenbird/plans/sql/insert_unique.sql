@@ -25,17 +25,16 @@ WITH p AS (
   SELECT *, len(errors) = 0 AS valid,
          bool_and(len(errors) = 0) OVER (PARTITION BY batch_id) AS batch_valid
   FROM v
-), new_rows AS (
-  SELECT user_id, NULL::INTEGER AS income, NULL::INTEGER AS loan_amt, new_score AS credit_score,
-         CASE WHEN new_score >= 800 THEN 'A' WHEN new_score >= 600 THEN 'B' WHEN new_score IS NOT NULL THEN 'C' END AS grade, TIMESTAMPTZ '2026-05-05 00:00:00+00' AS created_at
-  FROM (SELECT user_id, CASE WHEN income IS NOT NULL THEN least((300 + ('0x' || substr(md5('42:' || user_id), 1, 8))::BIGINT % 301) + floor(income / 1000) * 10, 990)::INTEGER END AS new_score FROM checked
-        WHERE valid AND batch_id = (SELECT max(batch_id) FROM score_requests))
-), conflicts AS (
-  SELECT count(*) AS n FROM (
-    SELECT user_id FROM new_rows WHERE user_id IS NULL
-    UNION ALL SELECT user_id FROM new_rows GROUP BY user_id HAVING count(*) > 1
-    UNION ALL SELECT user_id FROM new_rows WHERE user_id IN (SELECT user_id FROM customers))
+), batch AS (
+  SELECT user_id, valid, CASE WHEN valid THEN least((300 + ('0x' || substr(md5('42:' || user_id), 1, 8))::BIGINT % 301) + floor(income / 1000) * 10, 990) END AS score
+  FROM checked WHERE batch_id = (SELECT max(batch_id) FROM score_requests)
+), problems AS (
+  SELECT user_id FROM batch WHERE NOT valid OR score < -2147483648
+  UNION ALL SELECT user_id FROM batch GROUP BY user_id HAVING count(*) > 1
+  UNION ALL SELECT user_id FROM batch WHERE user_id IN (SELECT user_id FROM customers)
 )
 SELECT user_id, income, loan_amt, credit_score, grade, created_at FROM customers
 UNION ALL
-SELECT * FROM new_rows WHERE (SELECT n FROM conflicts) = 0
+SELECT user_id, NULL::INTEGER, NULL::INTEGER, score::INTEGER,
+       CASE WHEN score >= 800 THEN 'A' WHEN score >= 600 THEN 'B' ELSE 'C' END, TIMESTAMPTZ '2026-05-05 00:00:00+00'
+FROM batch WHERE (SELECT count(*) FROM problems) = 0

@@ -5,6 +5,8 @@ WITH u AS (
     AND user_id IS NOT NULL AND credit_score IS NOT NULL AND grade IS NOT NULL
 ), w AS (
   SELECT user_id, credit_score, grade FROM u
+  WHERE NOT EXISTS (SELECT 1 FROM u x WHERE x.credit_score NOT BETWEEN -2147483648 AND 2147483647 AND x.user_id IN (SELECT user_id FROM customers))
+    AND credit_score BETWEEN -2147483648 AND 2147483647
   QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY reply_no DESC) = 1
 )
 SELECT c.user_id, c.income, c.loan_amt,

@@ -43,13 +43,14 @@ SENSOR_READINGS = T.StructType([
     T.StructField("temperature_f", T.FloatType(), True),
     T.StructField("created_at", T.TimestampType(), True),
 ])
+# The same for Spark's catalog, with the lengths and defaults that inserts are held to.
 SENSOR_READINGS_DDL = {
     "id": "BIGINT",
     "sensor_id": "VARCHAR(50)",
     "timestamp": "TIMESTAMP_NTZ",
     "temperature_c": "FLOAT",
     "temperature_f": "FLOAT",
-    "created_at": "TIMESTAMP",
+    "created_at": "TIMESTAMP DEFAULT current_timestamp()",
 }
 
 # The keyed customer table; user_id is the key.

@@ -157,6 +157,20 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     return True
 
 
+def ensure_catalog_table(spark: SparkSession, name: str, columns: dict[str, str],
+                         location: str | None = None) -> DataFrame:
+    """Define table ``name`` in Spark's catalog unless it exists, and return it.
+
+    ``columns`` maps names to SQL types, with VARCHAR lengths and defaults, both of which
+    Spark enforces on inserts.  With ``location`` the rows there become the table's; they
+    are left as they are.
+    """
+    fields = ", ".join(f"`{column}` {kind}" for column, kind in columns.items())
+    place = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({fields}) USING parquet{place}")
+    return spark.table(name)
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     """Append ``df`` to the table at ``path`` in one job (all or nothing)."""
     df.write.mode("append").parquet(path)

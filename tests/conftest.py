@@ -37,4 +37,4 @@ def spark(scratch):
 @pytest.fixture()
 def folder(scratch, request) -> str:
     """A fresh folder for one test."""
-    return tempfile.mkdtemp(prefix=request.node.name[:40] + "-", dir=scratch)
+    return tempfile.mkdtemp(prefix=request.node.originalname[:40] + "-", dir=scratch)

@@ -13,7 +13,8 @@ from ovenbird.plans import reference_sql
 
 MODULES = ["ovenbird.plans.sensor_reports", "ovenbird.plans.credit_reports",
            "ovenbird.plans.credit_jobs", "ovenbird.plans.sensor_jobs",
-           "ovenbird.plans.warehouse_reports", "ovenbird.streaming.readings_stream",
+           "ovenbird.plans.warehouse_reports", "ovenbird.plans.warehouse_jobs",
+           "ovenbird.plans.sensor_sequences", "ovenbird.plans.credit_history", "ovenbird.streaming.readings_stream",
            "ovenbird.streaming.requests_stream"]
 TABLES = ["raw_readings", "sensor_readings", "staged_lines", "customers", "score_requests",
           "score_replies"]
