@@ -29,7 +29,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 #: Stands between texts; no UTF-8 text holds this byte.
 BREAK = 0xFF
 #: Bytes of text encoded together (a longer text is taken alone); token pairs remembered, and array slots for them.
-CHUNK_BYTES, PAIRS_KEPT, PAIR_SLOTS = 1 << 20, 1_000_000, 1 << 20
+CHUNK_BYTES, PAIRS_KEPT, PAIR_SLOTS = 1 << 20, 250_000, 1 << 20
 
 
 def default_model() -> str:
