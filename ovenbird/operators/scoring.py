@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ovenbird.functions.credit import credit_grade, credit_score, keyed_draw
+from ovenbird.operators.identity import with_identity
 from ovenbird.operators.validation import ContractError
 from ovenbird.schemas import SCORE_RESPONSE
 from ovenbird.session import ensure_checkpoint_dir
+from ovenbird.sources.tables import list_names, path_exists, replace_table
 
 Scorer = Callable[[list[dict]], list[dict]]
 
@@ -130,6 +132,38 @@ def score_with_model(applicants: DataFrame, scorer: Scorer, chunk_size: int = 10
     return typed.checkpoint(eager=True).select(*[f.name for f in SCORE_RESPONSE.fields])
 
 
+def score_with_record(applicants: DataFrame, scorer: Scorer, record: str, chunk_size: int = 1000,
+                      chunks_at_once: int = 256, timeout: float | None = 120.0) -> DataFrame:
+    """Like :func:`score_with_model`, with every answer kept under the folder ``record``.
+
+    Applicants are cut into numbered chunks, which are stored first, and each chunk is a
+    task of its own, so a task that is repeated asks for no other chunk again.  Answers
+    are published for ``chunks_at_once`` chunks at a time; a call with the same ``record``
+    after a failure goes on behind them and does not look at ``applicants`` again.
+    """
+    spark = applicants.sparkSession
+    chunks, answers = f"{record}/chunks", f"{record}/answers"
+    if not path_exists(spark, chunks):
+        valid, _ = split_by_contract(applicants)
+        placed = with_identity(valid.select("user_id", F.col("income").cast("long"),
+                                            F.col("loan_amt").cast("long")), id_column="place")
+        number = F.floor((F.col("place") - 1) / chunk_size).alias("chunk")
+        replace_table(placed.select(number, "user_id", "income", "loan_amt"), chunks)
+    stored = spark.read.parquet(chunks)
+    total = (stored.agg(F.max("chunk")).first()[0] or 0) + 1
+    done = max([int(name.partition("-")[2]) for name in list_names(spark, answers)
+                if name[0].isdigit()], default=0)
+    schema = "user_id string, credit_score long, grade string"
+    for first in range(done, total, chunks_at_once):
+        end = min(first + chunks_at_once, total)
+        part = stored.where(F.col("chunk").between(first, end - 1)).repartitionById(
+            end - first, (F.col("chunk") - first).cast("int")).drop("chunk")
+        replies = part.mapInPandas(_call_in_chunks(scorer, chunk_size, timeout), schema)
+        replace_table(replies.withColumn("credit_score", F.col("credit_score").try_cast("int")),
+                      f"{answers}/{first:012d}-{end:012d}")
+    return spark.read.schema(SCORE_RESPONSE).parquet(f"{answers}/[0-9]*")
+
+
 def http_scorer(url: str, timeout: float = 30.0) -> Scorer:
     """A scorer that POSTs a JSON list of records to ``url`` and returns its JSON list.
 

@@ -107,6 +107,11 @@ STAGED_CSV_OPTIONS = {
 }
 
 
+# Missing text is written as an empty field and empty text as a quoted one.  The reader would
+# take both for NULL; given another word for NULL, it does so for unquoted fields alone.
+STAGED_READ_OPTIONS = STAGED_CSV_OPTIONS | {"nullValue": "\x00"}
+
+
 def write_staged(readings: DataFrame, root: str, ds: str,
                  options: dict[str, str] | None = None) -> str:
     """Stage one run date's readings as CSV with a header, replacing that date's folder.
@@ -125,7 +130,7 @@ def read_staged(spark: SparkSession, root: str) -> DataFrame:
     """Staged CSV rows with the staged schema plus ``ds`` from the date folder."""
     schema = T.StructType(STAGED_READING.fields + [T.StructField("ds", T.DateType())])
     return (spark.read.schema(schema)
-            .options(**STAGED_CSV_OPTIONS)
+            .options(**STAGED_READ_OPTIONS)
             .option("enforceSchema", False)
             .option("mode", "FAILFAST")
             .option("basePath", root)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ovenbird.schemas import RAW_READINGS, STAGED_READING
-from ovenbird.sources.files import LANDED_WITH_PARTITIONS, STAGED_CSV_OPTIONS
+from ovenbird.sources.files import LANDED_WITH_PARTITIONS, STAGED_READ_OPTIONS
 
 REQUESTS = T.StructType([
     T.StructField("request_id", T.LongType()),
@@ -64,7 +64,7 @@ def staged_csv_stream(spark: SparkSession, staged_root: str,
                       max_files: int | None = None) -> DataFrame:
     """Staged CSV rows (with ``ds`` from the folder) as staged files arrive."""
     schema = T.StructType(STAGED_READING.fields + [T.StructField("ds", T.DateType())])
-    return (_reader(spark, None, max_files).schema(schema).options(**STAGED_CSV_OPTIONS)
+    return (_reader(spark, None, max_files).schema(schema).options(**STAGED_READ_OPTIONS)
             .option("mode", "FAILFAST").csv(staged_root))
 
 

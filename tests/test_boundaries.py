@@ -5,15 +5,17 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import io
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from ovenbird.functions.csvtext import split_fields
 from ovenbird.functions.requests import is_object, parse_body, whole_number_field
+from ovenbird.operators.scoring import formula_scorer, score_customers, score_with_record
 from ovenbird.plans import sensor_jobs, sensor_reports
-from ovenbird.schemas import RAW_READINGS, SENSOR_READINGS
-from ovenbird.sources.files import read_landed, read_staged, write_staged
+from ovenbird.schemas import RAW_READINGS, SENSOR_READINGS, STAGED_READING
+from ovenbird.sources.files import STAGED_CSV_OPTIONS, read_landed, read_staged, write_staged
 from ovenbird.sources.tables import ensure_table
 from ovenbird.streaming import exactly_once, readings_stream
 from ovenbird.streaming.sources import raw_reading_stream, table_files
@@ -156,3 +158,32 @@ def test_per_sensor_reports_read_only_what_they_use(spark, data_dir):
                    sensor_reports.sensor_temperature_quantiles_approx):
         plan = report(raw)._jdf.queryExecution().executedPlan().toString()
         assert "arrived_at" not in plan and "status" not in plan
+
+
+def test_staged_files_tell_empty_from_missing_text(spark, folder):
+    rows = [("", dt.datetime(2026, 4, 9), 1.0, None, 33.8), (None, dt.datetime(2026, 4, 9), None, "", None)]
+    write_staged(spark.createDataFrame(rows, STAGED_READING), folder, "2026-04-09", STAGED_CSV_OPTIONS)
+    got = read_staged(spark, folder).drop("ds").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(rows, key=str)
+
+
+def test_answers_of_a_scorer_are_asked_for_once(spark, folder):
+    """A run stops at a chunk; the next one with the same record goes on there."""
+    applicants = spark.range(50).selectExpr("format_string('U%d', id) AS user_id", "5000 AS income", "1 AS loan_amt")
+    calls, broken = f"{folder}/calls", f"{folder}/broken"
+
+    def scorer(records):
+        if any(r["user_id"] == "U25" for r in records) and not os.path.exists(broken):
+            open(broken, "w").close()
+            raise RuntimeError("the scorer is away")
+        with open(calls, "a") as log:
+            log.write(" ".join(sorted(r["user_id"] for r in records)) + "\n")
+        return formula_scorer(3)(records)
+
+    ask = lambda: score_with_record(applicants, scorer, f"{folder}/record", chunk_size=10, chunks_at_once=1)
+    with pytest.raises(Exception, match="away"):
+        ask()
+    assert sorted(ask().collect()) == sorted(score_customers(applicants, 3).collect())
+    assert ask().count() == 50
+    lines = open(calls).read().split("\n")[:-1]
+    assert len(lines) == len(set(lines)) == 5
