@@ -30,6 +30,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 BREAK = 0xFF
 #: Bytes of text encoded together (a longer text is taken alone); token pairs remembered, and array slots for them.
 CHUNK_BYTES, PAIRS_KEPT, PAIR_SLOTS = 1 << 20, 250_000, 1 << 20
+#: Where no more words than this are left at a depth, they are followed one by one.
+FEW_WORDS = 32
 
 
 def default_model() -> str:
@@ -156,6 +158,9 @@ class PieceCodec:
         inside, depth = inside[order], depth[order]
         bounds = np.flatnonzero(np.diff(depth, prepend=-1, append=-1)) if len(depth) else []
         for low, high in zip(bounds[:-1], bounds[1:]):
+            if depth[low] and high - low <= FEW_WORDS:
+                self._follow(text.tobytes(), inside[low:].tolist(), last)
+                break
             end = inside[low:high]
             before = last[end] if depth[low] else np.full(len(end), self.nothing, np.int32)
             node = np.where(before >= 0, np.int32(1), np.int32(0))  # no token ends within a character
@@ -171,14 +176,40 @@ class PieceCodec:
                 last[end[fits]] = token[fits]
         chosen = np.zeros(size + 1, bool)
         at = np.flatnonzero(begins[1:]) + 1  # the ends of words
-        while len(at):
+        while len(at) > FEW_WORDS:
             chosen[at] = True
             at = at - self.lengths[last[at]]
             at = at[~begins[at]]
+        marked, first, tokens, lengths = (memoryview(x) for x in (chosen, begins, last, self.lengths))
+        for place in at.tolist():
+            marked[place] = True
+            place -= lengths[tokens[place]]
+            while not first[place]:
+                marked[place] = True
+                place -= lengths[tokens[place]]
         chosen[1:][text == BREAK] = False
         breaks = np.flatnonzero(text == BREAK)
         return last[chosen], np.diff(np.cumsum(chosen)[breaks])
 
+    def _follow(self, text: bytes, places: list[int], last: np.ndarray) -> None:
+        """Fill in ``last`` behind each of ``places``, which come by depth, byte after byte."""
+        step, token, last = memoryview(self.step), memoryview(self.token), memoryview(last)
+        known, number = self.pairs, len(self.pieces)
+        for place in places:
+            before = last[place]
+            if before < 0:  # no token ends within a character
+                continue
+            node = step[256 + text[place]]
+            while node:
+                place += 1
+                found = token[node]
+                if found >= 0:
+                    key = before * number + found
+                    fits = known.get(key)
+                    if self._fits(key) if fits is None else fits:
+                        last[place] = found
+                node = step[node * 256 + text[place]]
+
     def _outside_vocabulary(self, text: np.ndarray) -> np.ndarray:
         """Marks the bytes of characters that no token spells, and breaks; such bytes are tokens by themselves."""
         outside = ~self.spelled[text]
