@@ -19,10 +19,11 @@ from pyspark.sql.types import DoubleType, StringType, StructField
 from ovenbird.llm.batches import map_texts
 from ovenbird.llm.pieces import codec, default_model
 
-#: Longest piece used, and longest run of letters taken as one word, in bytes.
-LONGEST_PIECE, LONGEST_WORD = 4, 48
+#: Longest run of letters taken as one word, in bytes; longer ones go on as further words, whole characters each.
+LONGEST_WORD = 48
 #: Keeps products of probabilities in range; it cancels out between languages.
 SCALE = 12.0
+LEAST = 1e-300
 SCORED_TOGETHER = 1 << 17
 UNDETERMINED = "und"
 #: ASCII letters in lower case; other ASCII characters separate words.
@@ -36,57 +37,75 @@ class Lattice:
         tool = codec(model_path)
         rows = [b" " + t.lower().encode().translate(FOLDED) for t in texts]
         data = np.frombuffer(b"".join([*rows, b" "]), np.uint8)
-        size = len(data) - 1
+        self.size = len(data) - 1
         blank = data == 0x20
-        places = np.arange(size, dtype=np.int32)
-        begins = blank[:-1].copy()
-        depth = places - np.maximum.accumulate(np.where(begins, places, 0))
-        depth %= LONGEST_WORD
-        used = np.flatnonzero(~(blank[:-1] & blank[1:]))  # a blank belongs to the word after it
+        unused = blank[:-1] & blank[1:]  # a blank belongs to the word after it
+        depth = self._depths(data[:-1], blank[:-1])
+        used = np.flatnonzero(~unused)
         order = used[np.argsort(depth[used].astype(np.uint8), kind="stable")]
         bounds = np.flatnonzero(np.diff(depth[order], prepend=-1, append=-1)) if len(order) else np.zeros(1, np.int64)
         self.levels = [order[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-        ends = np.append(depth[1:] == 0, True) & ~(blank[:-1] & blank[1:])
-        self.ends = np.flatnonzero(ends)
+        self.ends = np.flatnonzero(np.append(depth[1:] == 0, True) & ~unused)
         self.text_of = np.searchsorted(np.cumsum([len(r) for r in rows]), self.ends, side="right")
-        self.none = len(tool.pieces)
-        self.pieces = np.full((LONGEST_PIECE, len(data)), self.none, np.int32)  # [l, i]: the piece of l + 1 bytes ending with byte i
-        node = np.ones(size, np.int32)
-        for length in range(LONGEST_PIECE):
-            node = tool.step.take(node[: size - length] * 256 + data[length:size])
-            found = tool.token.take(node)
-            self.pieces[length, length:size] = np.where(found >= 0, found, self.none)
-        single = self.pieces[0, :size]
-        self.pieces[0, :size] = np.where(single == self.none, tool.byte_ids[data[:size]], single)
+        single = tool.token.take(tool.step.take(256 + data[:-1].astype(np.int32)))
+        self.single = np.where(single >= 0, single, tool.byte_ids[data[:-1]])
+        self.longer = self._longer_pieces(tool, data[:-1], depth)
+
+    @staticmethod
+    def _depths(data: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """How many bytes of its word stand before each byte."""
+        places = np.arange(len(data), dtype=np.int32)
+        depth = places - np.maximum.accumulate(np.where(begins, places, 0))
+        character = np.maximum.accumulate(np.where(data & 0xC0 != 0x80, places, 0))
+        part = depth[character] // (LONGEST_WORD - 3)
+        begins = begins | (np.diff(part, prepend=0) != 0)
+        return places - np.maximum.accumulate(np.where(begins, places, 0))
+
+    def _longer_pieces(self, tool, data: np.ndarray, depth: np.ndarray) -> list[list[tuple[int, np.ndarray, np.ndarray]]]:
+        """For each depth, the pieces of two bytes and more that end there: their length, last bytes and ids."""
+        found: list[list[tuple[int, np.ndarray, np.ndarray]]] = [[] for _ in self.levels]
+        at, node, length = np.arange(len(data)), np.ones(len(data), np.int32), 0
+        while len(at):
+            node = tool.step.take(node * 256 + data[at])
+            length += 1
+            alive = (node > 0) & (depth[at] >= length - 1)  # within one word
+            at, node = at[alive], node[alive]
+            if length > 1:
+                piece = tool.token.take(node)
+                whole = np.flatnonzero(piece >= 0)
+                whole = whole[np.argsort(depth[at[whole]].astype(np.uint8), kind="stable")]
+                ends, piece = at[whole], piece[whole]
+                bounds = np.flatnonzero(np.diff(depth[ends], prepend=-1, append=-1)) if len(ends) else []
+                for a, b in zip(bounds[:-1], bounds[1:]):
+                    found[depth[ends[a]]].append((length, ends[a:b], piece[a:b]))
+            onward = at + 1 < len(data)
+            at, node = at[onward] + 1, node[onward]
+        return found
 
     def forward(self, chances: np.ndarray) -> np.ndarray:
         """[i, k]: the summed probability, in language k, of the part of its word up to byte i."""
-        total = np.zeros((self.pieces.shape[1], chances.shape[1]), np.float32)
-        for depth, at in enumerate(self.levels):
-            value = None
-            for length in range(min(depth + 1, LONGEST_PIECE)):
-                part = chances.take(self.pieces[length].take(at), axis=0, mode="clip")
-                if length < depth:
-                    part *= total.take(at - (length + 1), axis=0, mode="clip")
-                value = part if value is None else np.add(value, part, out=value)
-            total[at] = value
+        total = np.zeros((self.size, chances.shape[1]))
+        for depth, level in enumerate(self.levels):
+            for length, at, piece in [(1, level, self.single[level]), *self.longer[depth]]:
+                part = chances.take(piece, axis=0)
+                if length <= depth:
+                    part *= total.take(at - length, axis=0)
+                total[at] += part
         return total
 
     def expected(self, chances: np.ndarray) -> np.ndarray:
         """How often each piece is expected in the texts, given one language's chances."""
-        before = self.forward(chances[:, None])[:, 0].astype(np.float64)
+        before = self.forward(chances[:, None])[:, 0]
         after, counts = np.zeros(len(before)), np.zeros(len(chances))
-        after[self.ends] = 1 / np.maximum(before[self.ends], 1e-30)
+        after[self.ends] = 1 / np.maximum(before[self.ends], LEAST)
         for depth in range(len(self.levels) - 1, -1, -1):
-            at = self.levels[depth]
-            for length in range(min(depth + 1, LONGEST_PIECE)):
-                piece = self.pieces[length, at]
+            level = self.levels[depth]
+            for length, at, piece in [(1, level, self.single[level]), *self.longer[depth]]:
                 onward = chances[piece] * after[at]
-                if length < depth:
-                    start = at - length - 1
-                    after[start] += onward
-                    onward = onward * before[start]
-                np.add.at(counts, piece, onward)
+                if length <= depth:
+                    after[at - length] += onward
+                    onward = onward * before[at - length]
+                counts += np.bincount(piece, onward, len(counts))
         return counts
 
 
@@ -120,7 +139,7 @@ class LanguageModel:
         scores = np.tile(self.shares, (len(texts), 1))
         if self.languages:
             lattice = Lattice(texts, self.model_path or default_model())
-            words = np.log(np.maximum(lattice.forward(self.chances)[lattice.ends], 1e-37))
+            words = np.log(np.maximum(lattice.forward(self.chances)[lattice.ends], LEAST))
             for k in range(len(self.languages)):
                 scores[:, k] += np.bincount(lattice.text_of, words[:, k], len(texts))
         return scores
@@ -130,14 +149,13 @@ def train_languages(samples: dict[str, list[str]], shares: dict[str, float], mod
     """Fit each language's piece chances to its texts; pieces that it lacks keep a small chance."""
     path, languages = model_path or default_model(), sorted(samples)
     number = len(codec(path).pieces)
-    chances = np.zeros((number + 1, len(languages)), np.float32)  # the last row stands for no piece
+    chances = np.zeros((number, len(languages)))
     for k, name in enumerate(languages):
-        now = np.full(number + 1, SCALE / 500)
-        now[-1] = 0
+        now = np.full(number, SCALE / 500)
         lattices = [Lattice(samples[name][i : i + 50], path) for i in range(0, len(samples[name]), 50)]
         for _ in range(rounds):
-            counts = sum(x.expected(now.astype(np.float32)) for x in lattices)[:-1] + 0.02
-            now = np.append(counts / counts.sum() * SCALE, 0)
+            counts = sum(x.expected(now) for x in lattices) + 0.02
+            now = counts / counts.sum() * SCALE
         chances[:, k] = now
     return LanguageModel(languages, np.log([shares[n] for n in languages]) if languages else np.zeros(0), chances, model_path)
 
@@ -152,7 +170,7 @@ def fit_languages(docs: DataFrame, per_language: int = 250, model_path: str | No
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id")))
     counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not counts:
-        return LanguageModel([], np.zeros(0), np.zeros((1, 0), np.float32), model_path)
+        return LanguageModel([], np.zeros(0), np.zeros((1, 0)), model_path)
     share = F.create_map(*(x for name, n in counts.items() for x in (F.lit(name), F.lit(per_language / n))))
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30) < F.element_at(share, F.col("lang"))
     samples: dict[str, list[str]] = {name: [] for name in counts}

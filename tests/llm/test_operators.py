@@ -241,6 +241,28 @@ def test_languages(spark, docs, empty):
     assert {r.lang_pred for r in language.identify_languages(docs, language.fit_languages(empty)).collect()} == {"und"}
 
 
+def test_word_chances_sum_over_all_segmentations():
+    tool = pieces.codec(pieces.default_model())
+    chances = np.random.default_rng(3).random((len(tool.pieces), 2))
+    names = {piece.encode(): i for i, piece in enumerate(tool.pieces) if piece in tool.rank}
+
+    def summed(word: bytes) -> np.ndarray:
+        total = [np.ones(2)]
+        for end in range(1, len(word) + 1):
+            ways = [total[start] * chances[names[word[start:end]]] for start in range(end) if word[start:end] in names]
+            if word[end - 1 : end] not in names:
+                ways.append(total[end - 1] * chances[tool.byte_ids[word[end - 1]]])
+            total.append(sum(ways))
+        return total[-1]
+
+    words = ["international", "straße", "responsibilities", "漢字", "q", "información"]
+    lattice = language.Lattice([" ".join(words), "", "understanding"], pieces.default_model())
+    found = lattice.forward(chances)[lattice.ends]
+    expected = [summed(f" {w}".encode()) for w in [*words, "understanding"]]
+    assert np.allclose(found, expected)
+    assert max(len(n) for n in names) > 12
+
+
 def test_quality(spark, docs, empty, data_dir):
     tables = [spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels")]
     network = quality.fit_quality(*tables, per_label=300)
