@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -182,7 +183,21 @@ def insert_request_batch(spark: SparkSession, source: str, requests: DataFrame,
     return _publish_insert(spark, source, new_rows, target)
 
 
-def accepted_insert_batches(current: DataFrame, checked: DataFrame) -> DataFrame:
+def _settle_in_order(pairs: pd.DataFrame) -> pd.DataFrame:
+    """Batches accepted one after another; users with ``taken`` set are in the table from their batch on."""
+    users: set[str] = set()
+    accepted = []
+    for batch, rows in pairs.groupby("batch_id", sort=True):
+        if rows["taken"].any():
+            users.update(rows["user_id"])
+        elif users.isdisjoint(rows["user_id"]):
+            users.update(rows["user_id"])
+            accepted.append(batch)
+    return pd.DataFrame({"batch_id": pd.Series(accepted, dtype="int64")})
+
+
+def accepted_insert_batches(current: DataFrame, checked: DataFrame,
+                            in_one_pass: int = 500_000) -> DataFrame:
     """Batch ids accepted when request batches are inserted one by one in batch order.
 
     A batch is rejected when any request is invalid, a user repeats within it, or
@@ -190,8 +205,9 @@ def accepted_insert_batches(current: DataFrame, checked: DataFrame) -> DataFrame
     batch.  Rather than a driver loop over every batch, batches are settled in
     rounds: an undecided batch is accepted when none of its users appears in an
     earlier batch still in play, and rejected when one of its users was accepted
-    earlier.  The smallest undecided batch is always settled, and in practice a
-    round settles almost all of them.
+    earlier.  In practice a round settles almost all of them.  What is left may form
+    long chains, each batch waiting for the one before; once it is small enough for one
+    task (``in_one_pass`` pairs of batch and user), it is settled there in batch order.
     """
     spark = checked.sparkSession
     ensure_checkpoint_dir(spark)
@@ -203,7 +219,14 @@ def accepted_insert_batches(current: DataFrame, checked: DataFrame) -> DataFrame
                  .join(repeated.unionByName(existing).distinct(), "batch_id", "left_anti")
                  .checkpoint())
     accepted = spark.createDataFrame([], "batch_id BIGINT, user_id STRING")
-    while not undecided.isEmpty():
+    while left := undecided.count():
+        if left <= in_one_pass:
+            # At most one accepted batch holds a user, so these are no more than the pairs left.
+            taken = accepted.join(undecided.select(KEY).distinct(), KEY, "left_semi")
+            pairs = (undecided.select("batch_id", KEY, F.lit(False).alias("taken"))
+                     .unionByName(taken.select("batch_id", KEY, F.lit(True).alias("taken"))))
+            rest = pairs.groupBy().applyInPandas(_settle_in_order, "batch_id long")
+            return accepted.select("batch_id").distinct().unionByName(rest)
         first = (undecided.unionByName(accepted).groupBy(KEY)
                  .agg(F.min("batch_id").alias("first_batch")))
         clear = (undecided.join(first, KEY)

@@ -171,19 +171,26 @@ def pending_backlog(customers: DataFrame) -> DataFrame:
         F.sum(F.when(scorable, 0).otherwise(1)).cast("long").alias("missing_fields"))
 
 
-def score_request_batches(requests: DataFrame,
-                          seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
-    """Score whole request batches as the scoring service would.
+def score_checked_requests(checked: DataFrame, seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
+    """Score whole request batches, given their requests as :func:`coerce_requests` returns them.
 
     Returns ``(scores, rejected)``: one score per request of every batch whose
-    requests are all valid, and one row per rejected batch with its reasons.
+    requests are all valid, and one row per rejected batch with its reasons.  Both read
+    ``checked``, so callers that use both should store or persist it first.
     """
-    checked = validate_requests(requests)
-    accepted = checked.where("batch_valid")
+    rejected = rejected_request_batches(checked)
+    accepted = checked.where("batch_id IS NOT NULL").join(rejected, "batch_id", "left_anti")
     score = credit_score(F.col("income"), keyed_draw("user_id", seed))
     scores = (accepted.select("request_id", "batch_id", "user_id", score.alias("credit_score"))
               .withColumn("grade", credit_grade("credit_score")))
-    return scores, rejected_request_batches(checked)
+    return scores, rejected
+
+
+def score_request_batches(requests: DataFrame,
+                          seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
+    """Check and score request batches as the scoring service would."""
+    return score_checked_requests(
+        coerce_requests(requests.select("request_id", "batch_id", "body")).drop("body"), seed)
 
 
 # -- (spark, tables_dir) entry points ---------------------------------------------------
@@ -266,7 +273,10 @@ def reply_reconciliation_from_tables(spark, tables_dir):
 
 
 def score_request_batch_from_tables(spark, tables_dir, seed=DEFAULT_SEED):
-    scores, rejected = score_request_batches(load_table(spark, tables_dir, "score_requests"), seed)
+    requests = load_table(spark, tables_dir, "score_requests").select("request_id", "batch_id", "body")
+    folder = work_folder(spark, "checked-requests")
+    coerce_requests(requests).drop("body").write.parquet(folder)   # bodies are parsed once
+    scores, rejected = score_checked_requests(spark.read.parquet(folder), seed)
     rejected.write.parquet(work_folder(spark, "rejected-batches"))
     return scores
 

@@ -21,6 +21,7 @@ from ovenbird.session import work_folder
 from ovenbird.sources.tables import path_exists
 from ovenbird.streaming.sources import raw_reading_stream, table_files
 
+
 def normal_rows(stream: DataFrame) -> DataFrame:
     """Each normal raw record (repeats kept) with Fahrenheit; status is not consulted."""
     return filter_normal(stream).select(
@@ -41,16 +42,21 @@ def start_alerts(stream: DataFrame, output: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
     """Write the alerts of raw readings to ``output``, each record's once.
 
-    Every micro-batch leaves out what earlier ones have written for its run dates, and
-    replaces its own folder when it is run again.  So alerts depend neither on the order
+    Alerts are stored by run date.  Every micro-batch leaves out what earlier ones have
+    written for its run dates, the only ones it reads, and replaces its own folder when it
+    is run again.  So alerts depend neither on the order
     in which files arrive nor on restarts, and no state is kept in memory.
     """
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
         spark, alerts = batch.sparkSession, anomaly_alerts(batch)
         if path_exists(spark, output):
-            written = read_alerts(spark, output, alerts.schema).where(F.col("epoch") != epoch_id)
+            dates = [r.ds for r in filter_anomalies(batch).select("ds").distinct().collect()]
+            written = read_alerts(spark, output, alerts.schema).where(
+                (F.col("epoch") != epoch_id) & F.col("ds").isin(dates))
             alerts = alerts.join(written, ["ds", *RECORD_KEY], "left_anti").select(alerts.columns)
-        alerts.write.mode("overwrite").parquet(f"{output}/epoch={epoch_id}")
+        # One file for a date with few alerts, several for one with many.
+        (alerts.hint("rebalance", F.col("ds")).write.mode("overwrite").partitionBy("ds")
+         .parquet(f"{output}/epoch={epoch_id}"))
 
     writer = stream.writeStream.foreachBatch(write_epoch).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now
@@ -59,7 +65,8 @@ def start_alerts(stream: DataFrame, output: str, checkpoint: str,
 
 def read_alerts(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
     """All alerts written so far, with the ``epoch`` that wrote them."""
-    return spark.read.schema(StructType([*schema.fields, StructField("epoch", LongType())])).parquet(output)
+    fields = StructType([*schema.fields, StructField("epoch", LongType())])
+    return spark.read.schema(fields).parquet(output).select(fields.names)
 
 
 def hourly_windows(stream: DataFrame, lateness: str = "2 hours",

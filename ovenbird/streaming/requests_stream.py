@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ovenbird.plans.credit_reports import DEFAULT_SEED, score_request_batches
+from ovenbird.operators.validation import coerce_requests
+from ovenbird.plans.credit_reports import DEFAULT_SEED, score_checked_requests
 from ovenbird.session import work_folder
 from ovenbird.streaming.sources import request_stream, table_files
 
@@ -22,9 +23,11 @@ SCORE_COLUMNS = ["request_id", "batch_id", "user_id", "credit_score", "grade"]
 def start_request_scoring(requests: DataFrame, output: str, rejected: str, checkpoint: str,
                           seed: int = DEFAULT_SEED, available_now: bool = True) -> StreamingQuery:
     def score_epoch(batch: DataFrame, epoch_id: int) -> None:
-        scores, bad = score_request_batches(batch, seed)
+        parsed = coerce_requests(batch.select("request_id", "batch_id", "body")).drop("body").persist()
+        scores, bad = score_checked_requests(parsed, seed)
         scores.write.mode("overwrite").parquet(f"{output}/epoch={epoch_id}")
         bad.write.mode("overwrite").parquet(f"{rejected}/epoch={epoch_id}")
+        parsed.unpersist()
 
     writer = (requests.writeStream.foreachBatch(score_epoch)
               .option("checkpointLocation", checkpoint))

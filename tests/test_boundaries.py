@@ -6,6 +6,7 @@ import csv
 import datetime as dt
 import io
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from ovenbird.functions.csvtext import split_fields
 from ovenbird.functions.requests import is_object, parse_body, whole_number_field
 from ovenbird.operators.scoring import formula_scorer, score_customers, score_with_record
-from ovenbird.plans import sensor_jobs, sensor_reports
+from ovenbird.plans import credit_jobs, sensor_jobs, sensor_reports
 from ovenbird.schemas import RAW_READINGS, SENSOR_READINGS, STAGED_READING
 from ovenbird.sources.files import STAGED_CSV_OPTIONS, read_landed, read_staged, write_staged
 from ovenbird.sources.tables import ensure_table
@@ -187,3 +188,21 @@ def test_answers_of_a_scorer_are_asked_for_once(spark, folder):
     assert ask().count() == 50
     lines = open(calls).read().split("\n")[:-1]
     assert len(lines) == len(set(lines)) == 5
+
+
+@pytest.mark.parametrize("in_one_pass", [0, 20, 500_000])
+def test_chains_of_conflicting_batches_are_settled_as_if_in_order(spark, in_one_pass):
+    draw = random.Random(4)
+    # Made-up requests: batches of a chain share a user with the next, others share users at random.
+    users = {b: {f"u{b}", f"u{b + 1}"} if b < 12 else {f"v{draw.randrange(30)}" for _ in range(3)} for b in range(30)}
+    stored, expected = {"u3", "v7"}, []
+    seen = set(stored)
+    for batch, names in users.items():
+        if not seen & names:
+            seen |= names
+            expected.append(batch)
+    checked = spark.createDataFrame([(b, u, True) for b, names in users.items() for u in names],
+                                    "batch_id long, user_id string, batch_valid boolean")
+    current = spark.createDataFrame([(u,) for u in stored], "user_id string")
+    found = credit_jobs.accepted_insert_batches(current, checked, in_one_pass)
+    assert sorted(r.batch_id for r in found.collect()) == expected
