@@ -2,14 +2,15 @@
 
 A batch of changes (documents added, removed or counted anew) is summed into signed
 differences, which are stored under the batch's name. Totals are the sums over all
-batches. Committing a batch again replaces what it stored, so a job that is restarted
-or run twice counts nothing twice.
+batches. A batch is stored once, whole or not at all, so a job that is restarted or run
+twice counts nothing twice.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import uuid
 from functools import lru_cache
 
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql.types import LongType, StructField
 
 from ovenbird.llm.batches import map_texts
 from ovenbird.session import work_folder
+from ovenbird.sources.tables import _rename, path_exists
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -65,9 +67,18 @@ def revised(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def commit_changes(changes: DataFrame, rollup: str, batch: str) -> None:
-    """Store the summed differences of one batch; storing it again replaces them."""
+    """Store the summed differences of one batch; a batch that is stored already stays as it is.
+
+    The batch is written beside the others and appears in the totals by one rename, so a
+    commit that fails leaves them as they were and can be repeated.
+    """
+    spark, place = changes.sparkSession, f"{rollup}/batch={batch}"
+    if path_exists(spark, place):
+        return
     sums = changes.groupBy(*GROUP).agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))
-    sums.where("n_docs <> 0 OR n_tokens <> 0").coalesce(1).write.mode("overwrite").parquet(f"{rollup}/batch={batch}")
+    unfinished = f"{rollup}/_{batch}-{uuid.uuid4().hex[:12]}"
+    sums.where("n_docs <> 0 OR n_tokens <> 0").write.parquet(unfinished)
+    _rename(spark, unfinished, place)
 
 
 def token_totals(spark: SparkSession, rollup: str) -> DataFrame:
