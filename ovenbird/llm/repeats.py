@@ -29,6 +29,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from ovenbird.llm.batches import release_shuffles
 from ovenbird.llm.shingles import BYTE_CODES, mixed
 from ovenbird.session import work_folder
+from ovenbird.sources.tables import _fs_path
 
 #: Bytes of a string that counts as a repeat, and of the part by which suffixes are sorted.
 LENGTH, HEAD = 100, 32
@@ -152,54 +153,70 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 FOUND = ("doc_id", "start", "number", "new", "first", "several")
 
 
+#: A scan's rows by use: entries of the new level, findings, or both.
+SCAN = "head long, strings long, doc_id long, start int, number int, new boolean, first boolean, several boolean, use string"
+
+
 class SuffixLevels:
     """The index: levels of suffix tables in a folder, and what its scans have found."""
 
     def __init__(self, spark, folder: str) -> None:
         self.spark, self.folder = spark, folder
-        self.levels: list[tuple[int, list[str]]] = []  # documents' batches in a level, and its tables
+        self.levels: list[tuple[int, str]] = []  # documents' batches in a level, and its table
         self.scans: list[str] = []
 
-    def _level(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.parquet(*paths).where("new AND first").select("head", "strings", "doc_id", "start", "number")
+    def _level(self, path: str) -> DataFrame:
+        entries = self.spark.read.schema(SCAN).parquet(path).where("use IN ('level', 'both')")
+        return entries.select("head", "strings", "doc_id", "start", "number")
+
+    def _drop_level(self, path: str) -> None:
+        """Delete a level's entries, which this index has written; findings stay."""
+        files, place = _fs_path(self.spark, f"{path}/use=level")
+        files.delete(place, True)
 
     def _merge(self) -> None:
         """Merge the last two levels while they are of equal size."""
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (size, a), (_, b) = self.levels.pop(), self.levels.pop()
             path = f"{self.folder}/level-{len(self.scans)}-{2 * size}"
-            rows = self._level(a).unionByName(self._level(b)).withColumns({"new": F.lit(True), "first": F.lit(True)})
-            rows.repartition("head").sortWithinPartitions("head").write.parquet(path)
-            self.levels.append((2 * size, [path]))
+            rows = self._level(a).unionByName(self._level(b))
+            rows.repartition("head").sortWithinPartitions("head").write.parquet(f"{path}/use=level")
+            self.levels.append((2 * size, path))
+            self._drop_level(a)
+            self._drop_level(b)
 
     def add(self, docs: DataFrame, last: bool = False) -> None:
         """Scan a batch against the index and make it a level; its documents come after all earlier ones.
 
-        After the ``last`` batch nothing is scanned any more, so only what it found is stored.
+        After the ``last`` batch nothing is scanned any more, so only findings are kept.
         """
         self._merge()
         entries = docs.mapInArrow(_entries, ENTRY).withColumn("new", F.lit(True))
-        for _, paths in self.levels:
-            entries = entries.unionByName(self._level(paths).withColumns({"known": F.lit(False), "new": F.lit(False)}))
+        for _, level in self.levels:
+            entries = entries.unionByName(self._level(level).withColumns({"known": F.lit(False), "new": F.lit(False)}))
         same = Window.partitionBy("head", "strings").orderBy("doc_id", "start")
         alike = Window.partitionBy("head")
+        listed, found = F.col("new") & F.col("first"), F.col("several") | F.col("new") & ~F.col("first")
         scanned = entries.withColumns({
             "first": (F.rank().over(same) == 1) & ~F.col("known"),
             "several": F.min("strings").over(alike) != F.max("strings").over(alike),
-        })
+        }).withColumn("use", F.when(found, F.when(listed & ~F.lit(last), "both").otherwise("found")).when(listed & ~F.lit(last), "level"))
         path = f"{self.folder}/scan-{len(self.scans)}"
         self.scans.append(path)
+        kept = scanned.where("use IS NOT NULL").drop("known")
         if last:
-            scanned.where("several OR new AND NOT first").select(*FOUND).write.parquet(path)
+            kept = kept.withColumns({"head": F.lit(0).cast("long"), "strings": F.lit(0).cast("long")})  # of use to levels only
+        kept.sortWithinPartitions("use", "head").write.partitionBy("use").parquet(path)
+        if last:
+            for _, level in self.levels:
+                self._drop_level(level)
         else:
-            scanned.where("new OR several").drop("known").write.parquet(path)
-            self.levels.append((1, [path]))
-
+            self.levels.append((1, path))
         release_shuffles(self.spark)
 
     def repeats(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``start`` and ``number`` of starts of repeated strings, in all documents added."""
-        found = reduce(DataFrame.union, [self.spark.read.parquet(p).select(*FOUND) for p in self.scans])
+        found = reduce(DataFrame.union, [self.spark.read.schema(SCAN).parquet(p).where("use <> 'level'").select(*FOUND) for p in self.scans])
         sure = found.where("new AND NOT first").select("doc_id", "start", "number")
         unsure = found.where("first AND several").select("doc_id", "start", "number").distinct()
         runs = unsure.groupBy("doc_id").agg(F.collect_list(F.struct("start", "number")).alias("runs"))
@@ -233,11 +250,11 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], RESULT.names)
 
 
-def remove_repeats(docs: DataFrame, batches: int = 2) -> DataFrame:
+def remove_repeats(docs: DataFrame, batches: int = 4) -> DataFrame:
     """Each document without its repeated passages: ``n_bytes``, ``n_removed``, ``n_spans``, ``kept`` text and its digest.
 
     Documents are added to the index in order of ``doc_id``, in ``batches`` of about equal
-    size. A null text counts as empty. Documents without id come before all others.
+    size; from three on, levels merge. A null text counts as empty. Documents without id come before all others.
     Repeated rows (same id and text) aren't repeats of each other. A cut within a
     character leaves a replacement mark in ``kept``; the digest is of the exact bytes.
     """

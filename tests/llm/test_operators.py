@@ -285,6 +285,25 @@ def test_token_totals_follow_changes_and_count_a_batch_once(spark, docs, folder)
     assert token_counts.token_totals(spark, f"{folder}/r").count() == 0
 
 
+def test_an_interrupted_commit_leaves_totals_right(spark, docs, folder, monkeypatch):
+    changes = token_counts.inserted(token_counts.count_tokens(docs))
+    token_counts.commit_changes(changes, f"{folder}/r", "a")
+    before = sorted(map(repr, token_counts.token_totals(spark, f"{folder}/r").collect()))
+
+    def fail(*paths):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(token_counts, "_rename", fail)
+        token_counts.commit_changes(changes, f"{folder}/r", "a")  # is there already
+        with pytest.raises(OSError):
+            token_counts.commit_changes(changes, f"{folder}/r", "b")
+    assert sorted(map(repr, token_counts.token_totals(spark, f"{folder}/r").collect())) == before
+    token_counts.commit_changes(changes, f"{folder}/r", "b")
+    totals = token_counts.token_totals(spark, f"{folder}/r")
+    assert totals.agg(F.sum("n_docs")).first()[0] == 2 * docs.count()
+
+
 def test_corpus_totals_cover_every_document(spark, data_dir):
     tables = str(data_dir / "sf0.001")
     counts = token_counts.count_tokens(spark.read.parquet(f"{tables}/documents.parquet"))
