@@ -85,13 +85,13 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         *[typed[c].alias(c) for c in STAGED_COLUMNS])
 
 
-def _file_headers(classified: DataFrame) -> DataFrame:
+def _file_headers(classified: DataFrame, file_key: str) -> DataFrame:
     return (classified.where(F.col("kind") == "header")
-            .select("file_name", (F.col("clean_line") == STAGED_HEADER).alias("header_ok")))
+            .select(file_key, (F.col("clean_line") == STAGED_HEADER).alias("header_ok")))
 
 
-def parse_staged_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows, quarantine) from staged lines.
+def parse_staged_lines(lines: DataFrame, file_key: str = "file_name") -> tuple[DataFrame, DataFrame]:
+    """(rows, quarantine) from staged lines, whose files ``file_key`` tells apart.
 
     ``rows``: file_name, line_no, ds and the five typed staged columns, one per
     valid data line of a file whose header is the staged header.  ``quarantine``:
@@ -100,7 +100,7 @@ def parse_staged_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     are skipped.
     """
     classified = classify_lines(lines)
-    headed = classified.join(_file_headers(classified), "file_name", "left")
+    headed = classified.join(_file_headers(classified, file_key), file_key, "left")
     header_ok = F.coalesce(F.col("header_ok"), F.lit(False))
     rows = (headed.where((F.col("kind") == "valid") & header_ok)
             .select("file_name", "line_no", "ds", *STAGED_COLUMNS))

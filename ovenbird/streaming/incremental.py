@@ -70,15 +70,17 @@ def load_staged_text(spark: SparkSession, root: str, warehouse: str, checkpoint:
     """Start loading staged CSV files kept as text (``ds=/file_name=/``) as they appear.
 
     Lines are validated as in the batch loader; invalid lines go to
-    ``quarantine`` per epoch; valid ones are appended exactly once.
+    ``quarantine`` per epoch; valid ones are appended exactly once.  Files that have
+    gathered are loaded together, so catching up takes few micro-batches however many
+    files there are.
     """
     ensure_table(spark, warehouse, SENSOR_READINGS)
 
     def as_lines(batch: DataFrame) -> DataFrame:
-        return number_lines(batch).select("file_name", "line_no", "ds", "line")
+        return number_lines(batch).select("path", "file_name", "line_no", "ds", "line")
 
     def load_epoch(batch: DataFrame, epoch_id: int) -> None:
-        rows, bad = parse_staged_lines(as_lines(batch))
+        rows, bad = parse_staged_lines(as_lines(batch), file_key="path")
         bad.write.mode("overwrite").parquet(f"{quarantine}/epoch={epoch_id}")
 
         append_epoch(rows, epoch_id, warehouse, f"{checkpoint}/appends",

@@ -22,12 +22,15 @@ REQUESTS = T.StructType([
 ])
 
 
-def _reader(spark: SparkSession, pattern: str | None, max_files: int | None):
+def _reader(spark: SparkSession, pattern: str | None, max_files: int | None,
+            max_bytes: int | None = None):
     reader = spark.readStream
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    elif max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     return reader
 
 
@@ -68,9 +71,13 @@ def staged_csv_stream(spark: SparkSession, staged_root: str,
             .option("mode", "FAILFAST").csv(staged_root))
 
 
-def staged_text_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+def staged_text_stream(spark: SparkSession, root: str, max_files: int | None = None,
+                       max_bytes: int = 1 << 30) -> DataFrame:
     """Lines of staged CSV files kept as ``ds=/file_name=/`` text, as the files appear.
 
+    A micro-batch takes the files that are there, up to about ``max_bytes`` of them, or
+    ``max_files`` if that is given; the rest follow in the next ones.
+
     Each line carries its file's path and the start of the split it was read
     from, so exact line numbers can be restored per micro-batch
     (:func:`ovenbird.operators.staged.number_lines`).
@@ -78,7 +85,8 @@ def staged_text_stream(spark: SparkSession, root: str, max_files: int | None = N
     schema = T.StructType([T.StructField("value", T.StringType()),
                            T.StructField("ds", T.DateType()),
                            T.StructField("file_name", T.StringType())])
-    lines = _reader(spark, None, max_files).schema(schema).option("lineSep", "\n").text(root)
+    lines = (_reader(spark, None, max_files, max_bytes).schema(schema).option("lineSep", "\n")
+             .text(root))
     return lines.select("file_name", "ds", F.col("_metadata.file_path").alias("path"),
                         F.col("_metadata.file_block_start").alias("block"),
                         F.col("value").alias("line"))

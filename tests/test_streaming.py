@@ -107,3 +107,21 @@ def test_replayed_epoch_appends_once(spark, folder):
     append_epoch(batch.where("sensor_id = 'S2'"), 1, table, f"{folder}/state", make_rows)
     ids = sorted(r.id for r in spark.read.parquet(table).collect())
     assert ids == [1, 2]
+
+
+def test_gathered_staged_files_load_in_few_batches(spark, folder):
+    header, root = "sensor_id,timestamp,temperature,status,temperature_f", f"{folder}/staged"
+    # Staged lines made up for the test; each file has a malformed one.
+    lines = [(line, f"f{n}.csv", dt.date(2026, 4, 1 + n % 2)) for n in range(12)
+             for line in (header, f"S{n},2026-04-02 08:00:00,{n}.5,on,1.0", "S,never,1.0,on,33.8")]
+    (spark.createDataFrame(lines, "value string, file_name string, ds date").coalesce(1)
+     .write.partitionBy("ds", "file_name").text(root))
+    for _ in range(2):
+        query = incremental.load_staged_text(spark, root, f"{folder}/wh", f"{folder}/ck",
+                                             f"{folder}/bad", LOADED)
+        query.awaitTermination()
+    got = spark.read.parquet(f"{folder}/wh")
+    assert sorted(r.sensor_id for r in got.collect()) == sorted(f"S{n}" for n in range(12))
+    assert got.select("id").distinct().count() == 12
+    bad = spark.read.parquet(f"{folder}/bad")
+    assert bad.count() == 12 and bad.select("epoch").distinct().count() == 1
