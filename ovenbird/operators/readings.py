@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ovenbird.functions.temperature import (NORMAL_LIMIT_C, fahrenheit, is_anomaly,
                                             is_missing, is_normal, to_float)
 from ovenbird.functions.timetext import parse_reading_time
+from ovenbird.operators.sizing import tasks_for
 from ovenbird.schemas import SENSOR_ID_MAX_CHARS
 
 RECORD_KEY = ["file_name", "record_no"]
@@ -42,19 +43,24 @@ def filter_anomalies(df: DataFrame, limit: float = NORMAL_LIMIT_C,
     return df.where(t.isNotNull() & ~F.isnan(t) & (t >= F.lit(float(limit))))
 
 
-def distinct_records(df: DataFrame) -> DataFrame:
+def distinct_records(df: DataFrame, by: list[str] | None = None) -> DataFrame:
     """One row per (file_name, record_no); ``df`` must carry both key columns.
 
     Copies of a record are equal in every column, so de-duplicating whole rows
-    keeps exactly one row per record.  That is a hash aggregate on the row, with
-    a map-side partial phase, instead of the sort-based ``first()`` aggregates
-    that ``dropDuplicates`` on the key needs for text columns; the groups are at
-    most a few copies each, so no group can overload a task.
+    keeps exactly one row per record.  That is a hash aggregate on the row instead of
+    the sort-based ``first()`` aggregates that ``dropDuplicates`` on the key needs for
+    text columns; the groups are at most a few copies each, so no group can overload a task.
+
+    Rows are dealt out by the key first, as hardly any are copies and a task that reads a
+    file would hold all of its rows to find them.  With ``by`` they are dealt out by those
+    columns, so that a step that needs them together needs no further shuffle.
     """
     missing = [c for c in RECORD_KEY if c not in df.columns]
     if missing:
         raise ValueError(f"record key columns missing: {missing}")
-    return df.distinct()
+    if df.isStreaming:
+        return df.distinct()
+    return df.repartition(tasks_for(df), *(by or RECORD_KEY)).distinct()
 
 
 def with_reading_time(df: DataFrame, name: str = "reading_time") -> DataFrame:
