@@ -2,7 +2,7 @@
 
 Layout
 ------
-Landed readings live under ``<root>/ds=<run date>/`` as JSON Lines.  Each record
+Landed readings live under ``<root>/ds=<run date>/`` as gzipped JSON Lines.  Each record
 keeps the batch file it came from and its position there (``file_name``,
 ``record_no``), so a reader can still tell records and batches apart, while a run
 date is a single folder that can be replaced on its own with dynamic partition
@@ -24,6 +24,10 @@ from ovenbird.schemas import LANDED_RECORD, STAGED_COLUMNS, STAGED_READING
 
 CORRUPT_COLUMN = "_corrupt_record"
 
+# Every record repeats its field names and its file's name, which take a tenth of the space
+# once compressed.  A gzipped file is read by one task, so its size is bounded on writing.
+LANDED_JSON_OPTIONS = {"compression": "gzip", "maxRecordsPerFile": "1000000"}
+
 LANDED_FIELDS = T.StructType(
     LANDED_RECORD.fields + [T.StructField("file_name", T.StringType(), True),
                             T.StructField("record_no", T.IntegerType(), True)])
@@ -48,6 +52,7 @@ def write_landed(readings: DataFrame, root: str, replace: bool = True) -> None:
      .repartitionByRange("ds", "file_name", "record_no")
      .write.mode("overwrite" if replace else "append")
      .option("partitionOverwriteMode", "dynamic")
+     .options(**LANDED_JSON_OPTIONS)
      .partitionBy("ds")
      .json(root))
 

@@ -31,3 +31,10 @@ def test_removing_copies_takes_more_tasks_for_more_rows(raw, monkeypatch):
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", 50)
     once = sensor_reports.raw_dedup(raw)
     assert once.count() == 3000 and tasks_with_rows(once) > 50
+
+
+def test_landed_readings_take_little_space(spark, raw, folder):
+    write_landed(raw, f"{folder}/landed")
+    written = sum(f.stat().st_size for f in Path(f"{folder}/landed").rglob("part-*"))
+    assert written < 40 * 3050
+    assert read_landed(spark, f"{folder}/landed").select("record_no").exceptAll(raw.select("record_no")).count() == 0
