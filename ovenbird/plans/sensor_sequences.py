@@ -2,33 +2,46 @@
 
 Readings are taken in order of reading time across files and run dates, so a late file
 counts as if it had come in time.  One sensor may hold a large share of all readings;
-its readings are spread over many tasks (see :mod:`ovenbird.operators.ordering`).
+its readings are dealt out by the hour, so that they are spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ovenbird.functions.temperature import NORMAL_LIMIT_C
 from ovenbird.functions.timetext import utc_date
 from ovenbird.operators.identity import with_identity
-from ovenbird.operators.ordering import numbered_within, with_neighbour, with_runs
+from ovenbird.operators.ordering import numbered_within, with_runs
 from ovenbird.operators.readings import (RECORD_KEY, distinct_records, filter_normal,
                                          with_reading_time)
 from ovenbird.sources.tables import load_table
 
 IN_TIME = ["sensor_id", "reading_time", *RECORD_KEY]
+HOUR = ["sensor_id", "hour"]
+HELD = ["observed_seconds", "hot_seconds", "weighted"]
 
 
-def timed_records(raw: DataFrame, *more: str) -> DataFrame:
-    """Each delivered record once that has a sensor, a reading time and a temperature."""
+def timed_records(raw: DataFrame, *more: str, by_hour: bool = False) -> DataFrame:
+    """Each delivered record once that has a sensor, a reading time and a temperature.
+
+    With ``by_hour`` each has the number of its clock hour, and a sensor's records of an
+    hour are in one task.
+    """
     present = raw.where(F.col("sensor_id").isNotNull() & F.col("temperature").isNotNull()
                         & ~F.isnan("temperature"))
-    records = distinct_records(present.select(*RECORD_KEY, "sensor_id", "timestamp",
-                                              "temperature", *more))
-    return (with_reading_time(records).where(F.col("reading_time").isNotNull())
-            .select(*IN_TIME, "temperature", *more))
+    timed = (with_reading_time(present).where(F.col("reading_time").isNotNull())
+             .select(*IN_TIME, "temperature", *more))
+    if not by_hour:
+        return distinct_records(timed)
+    hour = F.unix_date(F.to_date("reading_time")) * 24 + F.hour("reading_time")
+    # Joins on the hour would add this filter to one side only, which then shuffles by itself.
+    return distinct_records(timed.withColumn("hour", hour).where(F.col("hour").isNotNull()), by=HOUR)
+
+
+def _in_hour() -> WindowSpec:
+    return Window.partitionBy(*HOUR).orderBy("reading_time", *RECORD_KEY)
 
 
 def overheat_episodes(raw: DataFrame, limit: float = NORMAL_LIMIT_C) -> DataFrame:
@@ -51,27 +64,45 @@ def overheat_episodes(raw: DataFrame, limit: float = NORMAL_LIMIT_C) -> DataFram
         "recovered_at")
 
 
+def _seconds(start: str, end: str) -> Column:
+    return F.coalesce(F.timestamp_diff("SECOND", F.col(start), F.col(end)), F.lit(0)).cast("long")
+
+
+def _held(readings: Column, limit: float) -> list[Column]:
+    """Sums over temperatures and the seconds they were held: all, too hot, weighted."""
+    held, temperature = F.col("held"), F.col("temperature")
+    return [readings.alias("readings"), F.sum("held").alias("observed_seconds"),
+            F.sum(F.when(temperature >= limit, held).otherwise(0)).alias("hot_seconds"),
+            F.sum(F.when(held > 0, temperature * held)).alias("weighted")]
+
+
 def hot_time(raw: DataFrame, limit: float = NORMAL_LIMIT_C) -> DataFrame:
     """Per sensor and day: how long it was observed and too hot, and its mean temperature over time.
 
     A temperature holds until the next reading of the same day, so readings that are
-    unevenly spaced weigh by the time they stand for.
+    unevenly spaced weigh by the time they stand for.  Each hour is summed up by itself,
+    then the time from its last reading to the next hour's first one is added.
     """
-    placed = with_identity(timed_records(raw), IN_TIME, id_column="place")
-    followed = with_neighbour(placed.select("place", "sensor_id", "reading_time", "temperature"),
-                              "sensor_id", {"reading_time": "next_time"})
-    day = F.to_date("reading_time")
-    held = F.when(F.to_date("next_time") == day,
-                  F.timestamp_diff("SECOND", F.col("reading_time"), F.col("next_time")))
-    timed = followed.select("sensor_id", day.alias("reading_date"), "temperature",
-                            F.coalesce(held, F.lit(0)).cast("long").alias("held"))
-    too_hot = F.when(F.col("temperature") >= limit, F.col("held")).otherwise(0)
-    weighted = F.sum(F.when(F.col("held") > 0, F.col("temperature") * F.col("held")))
-    return (timed.groupBy("sensor_id", "reading_date")
-            .agg(F.count(F.lit(1)).alias("readings"), F.sum("held").alias("observed_seconds"),
-                 F.sum(too_hot).alias("hot_seconds"), weighted.alias("_weighted"))
-            .select("sensor_id", "reading_date", "readings", "observed_seconds", "hot_seconds",
-                    F.try_divide("_weighted", "observed_seconds").alias("avg_c")))
+    records = timed_records(raw, by_hour=True)
+    timed = (records.withColumn("next_time", F.lead("reading_time").over(_in_hour()))
+             .withColumn("held", _seconds("reading_time", "next_time")))
+    last = F.when(F.col("next_time").isNull(), F.col("temperature"))
+    hours = timed.groupBy(*HOUR).agg(
+        *_held(F.count(F.lit(1)), limit), F.min("reading_time").alias("first_time"),
+        F.max("reading_time").alias("last_time"), F.max(last).alias("temperature"))
+    hours = hours.withColumn("reading_date", F.to_date("first_time"))
+    by_hour = Window.partitionBy("sensor_id", "reading_date").orderBy("hour")
+    gaps = (hours.withColumn("next_time", F.lead("first_time").over(by_hour))
+            .withColumn("held", _seconds("last_time", "next_time")))
+    inner = gaps.select("sensor_id", "reading_date", "temperature", "held", "readings",
+                        *[F.col(c).alias(f"_{c}") for c in HELD])
+    days = inner.groupBy("sensor_id", "reading_date").agg(
+        *_held(F.sum("readings"), limit), *[F.sum(f"_{c}").alias(f"_{c}") for c in HELD])
+    total = {c: F.coalesce(c, F.lit(0)) + F.coalesce(f"_{c}", F.lit(0)) for c in HELD}
+    return days.select("sensor_id", "reading_date", "readings",
+                       total["observed_seconds"].alias("observed_seconds"),
+                       total["hot_seconds"].alias("hot_seconds"),
+                       F.try_divide(total["weighted"], total["observed_seconds"]).alias("avg_c"))
 
 
 def day_revisions(raw: DataFrame) -> DataFrame:
