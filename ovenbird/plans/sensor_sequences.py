@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from ovenbird.functions.temperature import NORMAL_LIMIT_C
 from ovenbird.functions.timetext import utc_date
-from ovenbird.operators.identity import with_identity
-from ovenbird.operators.ordering import numbered_within, with_runs
 from ovenbird.operators.readings import (RECORD_KEY, distinct_records, filter_normal,
                                          with_reading_time)
 from ovenbird.sources.tables import load_table
@@ -49,19 +47,44 @@ def overheat_episodes(raw: DataFrame, limit: float = NORMAL_LIMIT_C) -> DataFram
 
     ``episode_no`` counts a sensor's episodes from 1.  ``recovered_at`` is the time of the
     first normal reading afterwards, NULL while there is none.
+
+    Runs are found within each hour; those that touch its ends are then joined to their
+    neighbours with the help of one row for each hour.
     """
-    placed = with_identity(timed_records(raw), IN_TIME, id_column="place")
-    hot = with_runs(placed, F.col("temperature") >= limit)
-    episodes = hot.groupBy("sensor_id", "run").agg(
+    near = _in_hour()
+    steps = timed_records(raw, by_hour=True).withColumn("hot", F.col("temperature") >= limit)
+    steps = steps.select(*HOUR, "reading_time", "temperature", "hot",
+                         F.lag("hot").over(near).alias("was_hot"),
+                         F.lead("hot").over(near).alias("stays_hot"),
+                         F.lead("reading_time").over(near).alias("next_time"),
+                         *RECORD_KEY)
+    begins = F.col("hot") & ~F.coalesce("was_hot", F.lit(False))
+    steps = steps.withColumn("run", F.sum(begins.cast("long")).over(
+        near.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    runs = steps.where("hot").groupBy(*HOUR, "run").agg(
         F.min("reading_time").alias("started_at"), F.max("reading_time").alias("last_hot_at"),
         F.count(F.lit(1)).alias("readings"), F.max("temperature").alias("peak_c"),
-        F.min("place").alias("place"), (F.max("place") + 1).alias("after"))
-    cool = placed.where(F.col("temperature") < limit).select(
-        F.col("place").alias("after"), "sensor_id", F.col("reading_time").alias("recovered_at"))
-    ended = episodes.join(cool, ["after", "sensor_id"], "left")
-    return numbered_within(ended, "sensor_id", "episode_no").select(
-        "sensor_id", "episode_no", "started_at", "last_hot_at", "readings", "peak_c",
-        "recovered_at")
+        F.max(F.when(~F.col("stays_hot"), F.col("next_time"))).alias("recovered_at"),
+        F.bool_or(F.col("stays_hot").isNull()).alias("open"))
+    hours = steps.groupBy(*HOUR).agg(
+        F.min("reading_time").alias("first_time"), F.max("run").alias("runs"),
+        F.bool_or(F.col("was_hot").isNull() & F.col("hot")).alias("first_hot"),
+        F.bool_or(F.col("stays_hot").isNull() & F.col("hot")).alias("last_hot"))
+    by_hour = Window.partitionBy("sensor_id").orderBy("hour")
+    goes_on = F.col("first_hot") & F.coalesce(F.lag("last_hot").over(by_hour), F.lit(False))
+    hours = hours.select(*HOUR, "runs", goes_on.cast("long").alias("carried"),
+                         F.when(~F.lead("first_hot").over(by_hour),
+                                F.lead("first_time").over(by_hour)).alias("cool_at"))
+    earlier = F.sum(F.col("runs") - F.col("carried")).over(
+        by_hour.rowsBetween(Window.unboundedPreceding, -1))
+    hours = hours.select(*HOUR, "cool_at", (F.coalesce(earlier, F.lit(0)) - F.col("carried"))
+                         .alias("earlier"))
+    return (runs.join(hours, HOUR)
+            .groupBy("sensor_id", (F.col("earlier") + F.col("run")).alias("episode_no"))
+            .agg(F.min("started_at").alias("started_at"), F.max("last_hot_at").alias("last_hot_at"),
+                 F.sum("readings").alias("readings"), F.max("peak_c").alias("peak_c"),
+                 F.max(F.when(F.col("open"), F.col("cool_at")).otherwise(F.col("recovered_at")))
+                 .alias("recovered_at")))
 
 
 def _seconds(start: str, end: str) -> Column:

@@ -167,3 +167,27 @@ def test_bodies_are_parsed_once_for_each_use(spark, data_dir):
     requests = load_table(spark, str(data_dir / "sf0.001"), "score_requests")
     plan = coerce_requests(requests).where("valid")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.lower().count("parse_json") + plan.count("parseJson") <= 10
+
+
+def test_episodes_and_held_time_go_on_over_hours(spark):
+    # Readings made up for the test: hot from 10:50 to 13:10, with no reading from 12:00 to 12:59.
+    times = {"10:10": 20.0, "10:50": 120.0, "11:20": 150.0, "11:40": 110.0, "13:10": 130.0, "14:00": 20.0,
+             "14:30": 105.0}
+    raw = spark.createDataFrame([("f.json", n, dt.date(2026, 4, 9), ARRIVED, "s", f"2026-04-09 {t}:00", c, "on")
+                                 for n, (t, c) in enumerate(times.items())], RAW_READINGS)
+    got = sorted(sensor_sequences.overheat_episodes(raw).collect())
+    assert [(r.episode_no, f"{r.started_at:%H:%M}", f"{r.last_hot_at:%H:%M}", r.readings, r.peak_c,
+             r.recovered_at and f"{r.recovered_at:%H:%M}") for r in got] == [
+        (1, "10:50", "13:10", 4, 150.0, "14:00"), (2, "14:30", "14:30", 1, 105.0, None)]
+    day = sensor_sequences.hot_time(raw).first()
+    assert (day.readings, day.observed_seconds, day.hot_seconds) == (7, 260 * 60, 190 * 60)
+    assert day.avg_c == pytest.approx((20 * 40 + 120 * 30 + 150 * 20 + 110 * 90 + 130 * 50 + 20 * 30) / 260)
+
+
+def test_hours_of_one_sensor_are_dealt_to_several_tasks_once(spark, readings, capsys):
+    raw = spark.createDataFrame(readings, RAW_READINGS)
+    for report in (sensor_sequences.hot_time, sensor_sequences.overheat_episodes):
+        report(raw).explain()
+        plan = capsys.readouterr().out
+        assert "hashpartitioning(sensor_id" in plan and "rangepartitioning" not in plan
+        assert "hashpartitioning(file_name" not in plan
