@@ -25,6 +25,7 @@ from ovenbird.functions.temperature import fahrenheit, to_float
 from ovenbird.operators.identity import next_id_after, with_identity
 from ovenbird.operators.readings import (RECORD_KEY, filter_normal, loadable, unloadable_normal,
                                          with_reading_time)
+from ovenbird.operators.sizing import tasks_for
 from ovenbird.operators.staged import audit_staged_files, parse_staged_lines
 from ovenbird.plans.sensor_reports import latest_run_date
 from ovenbird.schemas import (SENSOR_ID_MAX_CHARS, SENSOR_READINGS, SENSOR_READINGS_DDL,
@@ -107,7 +108,7 @@ def _numbered(raw: DataFrame, start: int) -> DataFrame:
     """
     kept = loadable(raw).select(*RECORD_KEY, "ds", "sensor_id", "reading_time", "temperature",
                                 "status")
-    return with_identity(kept, ["ds", *RECORD_KEY], start=start)
+    return with_identity(kept, ["ds", *RECORD_KEY], start=start, partitions=tasks_for(kept))
 
 
 def _as_staged(numbered: DataFrame) -> DataFrame:
@@ -265,7 +266,8 @@ def row_identity_from_tables(spark, tables_dir, loaded_at=DEFAULT_LOADED_AT, sta
     if start is None:
         start = next_id_after(load_table(spark, tables_dir, "sensor_readings"))
     normal = filter_normal(raw).select("file_name", "record_no", "ds")
-    with_ids = with_identity(normal, ["ds", "file_name", "record_no"], start=start)
+    with_ids = with_identity(normal, ["ds", "file_name", "record_no"], start=start,
+                             partitions=tasks_for(normal))
     return with_ids.select("id", "file_name", "record_no", "ds",
                            F.lit(loaded_at).cast("timestamp").alias("created_at"))
 

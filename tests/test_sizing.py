@@ -33,6 +33,16 @@ def test_removing_copies_takes_more_tasks_for_more_rows(raw, monkeypatch):
     assert once.count() == 3000 and tasks_with_rows(once) > 50
 
 
+def test_numbering_takes_more_tasks_for_more_rows(spark, raw, folder, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 50)
+    raw.write.parquet(f"{folder}/raw_readings.parquet")
+    spark.createDataFrame([], SENSOR_READINGS).write.parquet(f"{folder}/sensor_readings.parquet")
+    numbered = sensor_jobs.row_identity_from_tables(spark, folder)
+    assert tasks_with_rows(numbered) > 30
+    ids = [r.id for r in numbered.orderBy("record_no").collect()]
+    assert ids == list(range(1, len(ids) + 1))
+
+
 def test_landed_readings_take_little_space(spark, raw, folder):
     write_landed(raw, f"{folder}/landed")
     written = sum(f.stat().st_size for f in Path(f"{folder}/landed").rglob("part-*"))
