@@ -222,15 +222,19 @@ def sensor_anomaly_rate(raw: DataFrame, limit: float = NORMAL_LIMIT_C) -> DataFr
 def sensor_latest_reading(raw: DataFrame) -> DataFrame:
     """Per sensor, the record with the greatest (reading_time, file_name, record_no).
 
-    ``max_by`` over a struct is a partial aggregate, so a sensor carrying a large
-    share of the readings is reduced map-side instead of landing in one task.
+    The latest time of each sensor is found first, by a hash aggregate; ``max_by`` over a
+    struct, which sorts its rows, then only sees the few records of those times.  Both are
+    partial aggregates, so a sensor with a large share of the readings is no burden.  The
+    times, one short row for each sensor, go to every task, so no reading is shuffled.
     """
     timed = with_reading_time(raw).where(F.col("sensor_id").isNotNull()
                                          & F.col("reading_time").isNotNull()
                                          & ~is_missing(F.col("temperature")))
     order = F.struct("reading_time", "file_name", "record_no")
     payload = F.struct("reading_time", "temperature", "file_name", "record_no", "ds")
-    latest = timed.groupBy("sensor_id").agg(F.max_by(payload, order).alias("r"))
+    newest = timed.groupBy("sensor_id").agg(F.max("reading_time").alias("reading_time"))
+    latest = (timed.join(F.broadcast(newest), ["sensor_id", "reading_time"])
+              .groupBy("sensor_id").agg(F.max_by(payload, order).alias("r")))
     return latest.select("sensor_id", "r.reading_time", "r.temperature", "r.file_name",
                          "r.record_no", "r.ds")
 

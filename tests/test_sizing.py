@@ -48,3 +48,11 @@ def test_landed_readings_take_little_space(spark, raw, folder):
     written = sum(f.stat().st_size for f in Path(f"{folder}/landed").rglob("part-*"))
     assert written < 40 * 3050
     assert read_landed(spark, f"{folder}/landed").select("record_no").exceptAll(raw.select("record_no")).count() == 0
+
+
+def test_latest_reading_sorts_only_the_latest_times(raw, capsys):
+    latest = sensor_reports.sensor_latest_reading(raw)
+    assert {r.sensor_id: r.record_no for r in latest.collect()} == {"SENSOR_0": 2997, "SENSOR_1": 2998, "SENSOR_2": 2999}
+    latest.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("SortAggregate") < plan.index("BroadcastHashJoin") < plan.rindex("HashAggregate")
