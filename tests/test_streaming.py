@@ -13,7 +13,8 @@ from ovenbird.sources.files import write_landed
 from ovenbird.sources.tables import ensure_table
 from ovenbird.streaming import incremental
 from ovenbird.streaming.exactly_once import append_epoch
-from ovenbird.streaming.readings_stream import normal_rows, run_until_caught_up, start_alerts
+from ovenbird.streaming.readings_stream import (normal_rows, run_until_caught_up, start_alerts,
+                                                start_hourly_windows)
 from ovenbird.streaming.requests_stream import run_request_scoring
 from ovenbird.streaming.sources import raw_reading_stream, request_stream
 
@@ -52,6 +53,26 @@ def test_normal_and_alert_streams_survive_restart(spark, folder):
                                .select("file_name", "record_no").distinct().count())
 
 
+def test_hourly_windows_go_on_over_waves_without_state_for_each_record(spark, folder):
+    def wave(*times):
+        rows = [("sensor_data_20260410_w.json", n, dt.date(2026, 4, 10), LOADED, "SENSOR_1",
+                 f"2026-04-10 {time}", float(n), "on") for n, time in times]
+        spark.createDataFrame(rows, RAW_READINGS).write.mode("append").parquet(f"{folder}/in")
+        query = start_hourly_windows(raw_reading_stream(spark, f"{folder}/in"), f"{folder}/out",
+                                     f"{folder}/ck", lateness="30 minutes")
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+        return sorted((r.hour_start.hour, r.readings, r.max_c)
+                      for r in spark.read.parquet(f"{folder}/out").collect())
+
+    assert wave((1, "08:10:00"), (2, "08:50:00"), (2, "08:50:00"), (3, "09:20:00")) == []
+    # Reading 2 comes once more, 4 just in time and 5 too late.
+    closed = wave((2, "08:50:00"), (4, "08:55:00"), (5, "08:50:00"), (6, "09:40:00"))
+    assert closed == [(8, 3, 4.0)]
+    assert wave((7, "08:59:00"), (8, "09:45:00"), (3, "09:20:00"), (9, "10:30:00")) == [
+        (8, 3, 4.0), (9, 3, 8.0)]
+
+
 def test_request_stream_equals_batch_scoring(spark, folder):
     t = dt.datetime(2026, 4, 5, tzinfo=dt.timezone.utc)
     # Request bodies made up for the test; batch 2 holds an invalid request.
