@@ -33,6 +33,13 @@ def test_removing_copies_takes_more_tasks_for_more_rows(raw, monkeypatch):
     assert once.count() == 3000 and tasks_with_rows(once) > 50
 
 
+def test_rows_are_dealt_out_without_sorting_until_tasks_would_be_too_large(raw, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 5)
+    assert sizing.tasks_for(raw) == 200
+    monkeypatch.setattr(sizing, "MOST_ROWS_PER_TASK", 10)
+    assert sizing.tasks_for(raw) == 305
+
+
 def test_numbering_takes_more_tasks_for_more_rows(spark, raw, folder, monkeypatch):
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", 50)
     raw.write.parquet(f"{folder}/raw_readings.parquet")
