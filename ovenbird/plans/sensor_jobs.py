@@ -61,20 +61,21 @@ def dates_without_staged_rows(raw: DataFrame, staged: DataFrame) -> list[str]:
     return sorted(r.ds.isoformat() for r in missing.where("ds IS NOT NULL").collect())
 
 
-def stage_dates(staged: DataFrame, root: str, empty_dates: list[str]) -> None:
+def stage_dates(staged: DataFrame, root: str, empty_dates: list[str],
+                compression: str = "none") -> None:
     """Write staged CSV per run date in one job, replacing only the dates written.
 
     Each of ``empty_dates`` (dates that keep no row) gets a header-only file that
     replaces whatever that date held before.
     """
-    spark = staged.sparkSession
+    spark, options = staged.sparkSession, STAGED_CSV_OPTIONS | {"compression": compression}
     (staged.select(*STAGED_COLUMNS, "ds")
-     .write.mode("overwrite").options(**STAGED_CSV_OPTIONS)
+     .write.mode("overwrite").options(**options)
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("ds").csv(root))
     empty = spark.createDataFrame([], STAGED_READING)
     for ds in empty_dates:
-        empty.write.mode("overwrite").options(**STAGED_CSV_OPTIONS).csv(date_folder(root, ds))
+        empty.write.mode("overwrite").options(**options).csv(date_folder(root, ds))
 
 
 def _start_id(spark: SparkSession, warehouse: str, after_id: int) -> int:
@@ -174,14 +175,14 @@ def extract_land(raw: DataFrame, landing_root: str) -> DataFrame:
 
 def transform_stage(spark: SparkSession, landing_root: str, staged_root: str,
                     quarantine_root: str) -> DataFrame:
-    """Stage the normal landed readings of every landed run date as CSV with a header.
+    """Stage the normal landed readings of every landed run date as gzipped CSV with a header.
 
     Readings whose time does not parse are quarantined.  Returns the staged folder
     read back (five staged columns plus ds).
     """
     landed = read_landed(spark, landing_root)
     staged, bad_time = staged_rows(landed)
-    stage_dates(staged, staged_root, dates_without_staged_rows(landed, staged))
+    stage_dates(staged, staged_root, dates_without_staged_rows(landed, staged), "gzip")
     bad_time.write.mode("overwrite").parquet(quarantine_root)
     return read_staged(spark, staged_root)
 

@@ -57,6 +57,13 @@ def test_landed_readings_take_little_space(spark, raw, folder):
     assert read_landed(spark, f"{folder}/landed").select("record_no").exceptAll(raw.select("record_no")).count() == 0
 
 
+def test_staged_readings_take_little_space(spark, raw, folder):
+    write_landed(raw, f"{folder}/landed")
+    staged = sensor_jobs.transform_stage(spark, f"{folder}/landed", f"{folder}/staged", f"{folder}/bad")
+    written = sum(f.stat().st_size for f in Path(f"{folder}/staged").rglob("part-*"))
+    assert staged.count() == raw.where("temperature < 100").count() > 2000 and written < 20 * 2000
+
+
 def test_latest_reading_sorts_only_the_latest_times(raw, capsys):
     latest = sensor_reports.sensor_latest_reading(raw)
     assert {r.sensor_id: r.record_no for r in latest.collect()} == {"SENSOR_0": 2997, "SENSOR_1": 2998, "SENSOR_2": 2999}
